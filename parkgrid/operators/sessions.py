@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from parkgrid.functions.timeparts import local_day
 
 
-def meter_activity_sessions(readings: DataFrame, gap: str = "15 minutes") -> DataFrame:
-    """Each segment's readings grouped into sessions split by gaps of ``gap`` or more.
+def meter_activity_sessions(readings: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Each segment's readings grouped into sessions split by gaps of ``gap_minutes`` or more.
 
-    ``session_start`` is the first reading, ``session_end`` the last plus
-    ``gap``.  Spark's session-window aggregation merges sessions inside each
-    task before the shuffle, so a segment with a large share of the feed
-    arrives at its reducer as a few partial sessions rather than all its rows.
+    ``session_start`` is the first reading, ``session_end`` the last plus the
+    gap.  Spark's session-window aggregation merges sessions inside each task
+    before the shuffle, so a segment with a large share of the feed reaches
+    its reducer as a few partial sessions rather than as all its rows.
     """
+    # Spark joins two readings exactly one gap apart into one session; a gap
+    # one microsecond shorter makes such a pair start a new session instead.
+    gap_micros = gap_minutes * 60 * 1_000_000
     sessions = readings.groupBy(
-        "source_element_key", F.session_window("event_time", gap).alias("session")
+        "source_element_key",
+        F.session_window("event_time", f"{gap_micros - 1} microseconds").alias("session"),
     ).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.sum(F.col("paid_occupancy").cast("bigint")).alias("paid_sum"),
@@ -25,7 +29,7 @@ def meter_activity_sessions(readings: DataFrame, gap: str = "15 minutes") -> Dat
     return sessions.select(
         "source_element_key",
         F.col("session.start").alias("session_start"),
-        F.col("session.end").alias("session_end"),
+        F.timestamp_micros(F.unix_micros("session.end") + F.lit(1)).alias("session_end"),
         "reading_count",
         "paid_sum",
     )

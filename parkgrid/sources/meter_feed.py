@@ -29,25 +29,35 @@ def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
     path relative to ``folder`` without a compression suffix, so plain and
     gzip copies of the same files give the same rows.  ``modified_at`` is the
     file's modification time.
-
-    Line numbers are assigned without reading a file in one task: lines are
-    numbered within each input split by their position, and each split is
-    offset by the line count of the splits before it in the same file.
     """
-    raw = (
+    lines = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("position"),
-        )
+        .select("value", *FILE_METADATA)
     )
+    return number_lines(lines, folder)
+
+
+# File metadata of each line, for ``number_lines``.
+FILE_METADATA = [
+    F.col("_metadata.file_path").alias("file_path"),
+    F.col("_metadata.file_block_start").alias("block_start"),
+    F.col("_metadata.file_modification_time").alias("modified_at"),
+]
+
+
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Give each line of a text scan its 1-based line number within its file.
+
+    ``lines`` is a (batch) text scan with ``value`` and ``FILE_METADATA``.
+    Numbering never reads a file in one task: lines are numbered within each
+    input split by scan position, and each split is offset by the line count
+    of the splits before it in the same file.
+    """
+    positioned = lines.withColumn("position", F.monotonically_increasing_id())
     in_split = Window.partitionBy("file_path", "block_start").orderBy("position")
-    numbered = raw.withColumn("line_in_split", F.row_number().over(in_split))
+    numbered = positioned.withColumn("line_in_split", F.row_number().over(in_split))
     split_sizes = numbered.groupBy("file_path", "block_start").agg(
         F.max("line_in_split").alias("split_lines")
     )

@@ -34,12 +34,12 @@ def parse_event_time(text: Column, zone: str = "UTC") -> Column:
     NULL, a repeated one takes the earlier instant.
     """
     parts = F.split(text, "[/ :]")
-    month = F.get(parts, 0).cast("int")
-    day = F.get(parts, 1).cast("int")
-    year = F.get(parts, 2).cast("int")
-    hour12 = F.get(parts, 3).cast("int")
-    minute = F.get(parts, 4).cast("int")
-    second = F.get(parts, 5).cast("int")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
+    hour12 = F.get(parts, 3).try_cast("int")
+    minute = F.get(parts, 4).try_cast("int")
+    second = F.get(parts, 5).try_cast("int")
     is_pm = F.upper(F.get(parts, 6)) == F.lit("PM")
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))
     well_formed = (

@@ -34,23 +34,24 @@ def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
-        .select("value", *FILE_METADATA)
+        .select("value", *file_metadata())
     )
     return number_lines(lines, folder)
 
 
-# File metadata of each line, for ``number_lines``.
-FILE_METADATA = [
-    F.col("_metadata.file_path").alias("file_path"),
-    F.col("_metadata.file_block_start").alias("block_start"),
-    F.col("_metadata.file_modification_time").alias("modified_at"),
-]
+def file_metadata() -> list:
+    """File path, split start and modification time of each line, for ``number_lines``."""
+    return [
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ]
 
 
 def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Give each line of a text scan its 1-based line number within its file.
 
-    ``lines`` is a (batch) text scan with ``value`` and ``FILE_METADATA``.
+    ``lines`` is a (batch) text scan with ``value`` and ``file_metadata()``.
     Numbering never reads a file in one task: lines are numbered within each
     input split by scan position, and each split is offset by the line count
     of the splits before it in the same file.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parkgrid.operators.feed_lines import INGESTED_COLUMNS, classify_lines
-from parkgrid.sources.meter_feed import FILE_METADATA, number_lines
+from parkgrid.sources.meter_feed import file_metadata, number_lines
 
 
 def start_feed_landing(
@@ -37,7 +37,7 @@ def start_feed_landing(
         # Files are never too old to ingest: a late file still counts.
         .option("maxFileAge", max_file_age)
         .text(landing)
-        .select("value", *FILE_METADATA)
+        .select("value", *file_metadata())
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkgrid.functions.parsing import (
+    event_time_parts,
+    event_time_from_parts,
     parse_event_time,
     parse_point,
     parse_signed_int,
     parse_unsigned_int,
+    point_from_parts,
+    point_parts,
 )
 
 READING_COLUMNS = [
@@ -47,6 +51,38 @@ FEED_COLUMNS = [
 ]
 
 
+def parse_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+    """Every feed row with its typed fields; NULL where a field does not parse.
+
+    Two projections: the first runs each regex and split once per row, the
+    second types the pieces.  Spark keeps them apart rather than inlining
+    the expensive first stage into every field that uses it.
+    """
+    time_parts = event_time_parts(F.col("occupancy_date_time"))
+    lon_text, lat_text = point_parts(F.col("location"))
+    pieces = raw.select(
+        *[F.col(c) for c in keep],
+        "source_element_key",
+        "arrival_time",
+        time_parts.alias("_time_parts"),
+        lon_text.alias("_lon_text"),
+        lat_text.alias("_lat_text"),
+        parse_signed_int(F.col("paid_occupancy")).alias("paid_occupancy"),
+        parse_unsigned_int(F.col("parking_space_count")).alias("space_count"),
+    )
+    latitude, longitude = point_from_parts(F.col("_lon_text"), F.col("_lat_text"))
+    return pieces.select(
+        *keep,
+        "source_element_key",
+        event_time_from_parts(F.col("_time_parts"), zone).alias("event_time"),
+        "paid_occupancy",
+        latitude.alias("latitude"),
+        longitude.alias("longitude"),
+        "space_count",
+        "arrival_time",
+    )
+
+
 def clean_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
     """Typed readings whose time, paid occupancy and location all parse.
 
@@ -57,23 +93,25 @@ def clean_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ())
 
     Works on batch and streaming DataFrames.
     """
-    latitude, longitude = parse_point(F.col("location"))
-    typed = raw.select(
-        *[F.col(c) for c in keep],
-        F.col("source_element_key"),
-        parse_event_time(F.col("occupancy_date_time"), zone).alias("event_time"),
-        parse_signed_int(F.col("paid_occupancy")).alias("paid_occupancy"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        parse_unsigned_int(F.col("parking_space_count")).alias("space_count"),
-        F.col("arrival_time"),
-    )
-    valid = typed.where(
+    parsed = parse_readings(raw, zone, keep)
+    valid = (
         F.col("event_time").isNotNull()
         & F.col("paid_occupancy").isNotNull()
         & F.col("latitude").isNotNull()
     )
-    return valid.select(*keep, *READING_COLUMNS)
+    return keep_rows(parsed, valid, [*keep, *READING_COLUMNS])
+
+
+def keep_rows(df: DataFrame, condition: F.Column, columns: Sequence[str]) -> DataFrame:
+    """``df.where(condition).select(columns)``, evaluated after the projections below it.
+
+    Each row expands into zero or one rows.  Unlike a filter, a generator is
+    never pushed below the projections that compute its inputs, so costly
+    parsing there runs once per row instead of once in the filter and again
+    in the projection.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
 
 
 def event_time_lookup(raw: DataFrame, zone: str = "UTC") -> DataFrame:

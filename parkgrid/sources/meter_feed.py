@@ -16,9 +16,30 @@ from pyspark.sql import functions as F
 _COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, such as the typed meter feed or the index write log."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """A Parquet table, such as the typed meter feed or the index write log.
+
+    With ``spread`` a scan that yields fewer splits than the cluster has cores
+    is spread over all of them (see ``spread_over_cores``).
+    """
+    table = spark.read.parquet(path)
+    return spread_over_cores(table) if spread else table
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan over every core when it has fewer splits than cores.
+
+    Parquet splits no finer than a row group, so a feed landed as a few large
+    row groups is read by a few tasks and the text parsing that follows
+    would run on a few cores.  A large feed spread over many files already
+    has many more splits than cores, and is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkgrid.operators import activity, cleaning, feed_lines, index_log, occupancy, ranking, sessions, spatial, windows
+from parkgrid.operators import (
+    activity,
+    cleaning,
+    feed_lines,
+    index_log,
+    modelling,
+    occupancy,
+    ranking,
+    sessions,
+    spatial,
+    windows,
+)
 from parkgrid.plans import documents, export, jobs
 from parkgrid.settings import METER_ZONE, checkpoint_root
 from parkgrid.sources.meter_feed import read_table
@@ -306,3 +317,13 @@ def upsert_index_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def reindex_legacy_documents(spark: SparkSession, tables: str) -> DataFrame:
     return index_log.reindex_legacy_documents(index_log.index_current_state(_log(spark, tables)))
+
+
+# -- models -----------------------------------------------------------------
+
+def occupancy_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return modelling.occupancy_forecast(_readings(spark, tables, keep=["paid_parking_area"]))
+
+
+def segment_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return modelling.segment_profile_clusters(_readings(spark, tables))

@@ -55,7 +55,7 @@ SELECT {extra} source_element_key,
   {_point_part('location', 3)} AS lat0,
   {_point_part('location', 1)} AS lon0,
   {_unsigned_int('parking_space_count')} AS space_count,
-  arrival_time
+  timezone('UTC', arrival_time) AS arrival_time
 FROM meter_readings"""
 
 
@@ -111,7 +111,7 @@ DEDUPE_READINGS_SQL = """
 SELECT occupancy_date_time, paid_occupancy, blockface_name, side_of_street, source_element_key,
   parking_time_limit_category, parking_space_count, paid_parking_area, paid_parking_sub_area,
   paid_parking_rate, parking_category, location,
-  min(arrival_time) AS arrival_time, count(*) AS copies_seen
+  timezone('UTC', min(arrival_time)) AS arrival_time, count(*) AS copies_seen
 FROM meter_readings
 GROUP BY ALL"""
 
@@ -313,7 +313,7 @@ SELECT local_day, count(*) AS readings,
   CAST(quantile_disc(latency, 0.5) AS BIGINT) AS median_latency_seconds
 FROM (
   SELECT CAST(timezone('America/Los_Angeles', event_time::TIMESTAMPTZ) AS DATE) AS local_day,
-    CAST(floor((epoch_us(arrival_time) - epoch_us(event_time::TIMESTAMPTZ)) / 1000000) AS BIGINT) AS latency
+    CAST(floor((epoch_us(arrival_time) - epoch_us(event_time)) / 1000000) AS BIGINT) AS latency
   FROM ({clean_readings_sql('America/Los_Angeles')}))
 GROUP BY local_day"""
 
@@ -355,12 +355,12 @@ FROM meter_lines WHERE {_LINE_REASON} IS NULL"""
 _VALID_JSON_OBJECT = "CASE WHEN json_valid(source) THEN json_type(source::JSON) = 'OBJECT' ELSE false END"
 
 INDEX_CURRENT_STATE_SQL = f"""
-SELECT entry_id, index_name, doc_id, indexed_at, source FROM (
+SELECT entry_id, index_name, doc_id, timezone('UTC', indexed_at) AS indexed_at, source FROM (
   SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY indexed_at DESC, entry_id DESC) AS rn
   FROM index_documents WHERE {_VALID_JSON_OBJECT} AND doc_id IS NOT NULL)
 WHERE rn = 1
 UNION ALL
-SELECT entry_id, index_name, doc_id, indexed_at, source
+SELECT entry_id, index_name, doc_id, timezone('UTC', indexed_at) AS indexed_at, source
 FROM index_documents WHERE {_VALID_JSON_OBJECT} AND doc_id IS NULL"""
 
 # Query name -> reference statement, for the queries stated above.

@@ -290,9 +290,9 @@ def land_clean_readings(spark: SparkSession, tables: str) -> DataFrame:
 def backfill_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Writes full cell activity, then replaces the backfill range in place and reads it back."""
     folder = run_folder(spark, "backfill_cell_activity")
-    readings = jobs.land_clean_readings(spark, _raw(spark, tables), f"{folder}/readings")
-    jobs.write_backfill(spark, activity.cell_activity(readings), f"{folder}/cell_activity")
-    jobs.write_backfill(spark, jobs.backfill_cell_activity(readings), f"{folder}/cell_activity")
+    landed = jobs.land_clean_readings(spark, _raw(spark, tables), f"{folder}/readings")
+    jobs.write_backfill(spark, activity.cell_activity(landed.drop("reading_date")), f"{folder}/cell_activity")
+    jobs.write_backfill(spark, jobs.backfill_cell_activity(landed), f"{folder}/cell_activity")
     start_ms, end_ms = jobs.backfill_window_range("2024-03-06", "2024-03-08")
     return (
         spark.read.parquet(f"{folder}/cell_activity")

@@ -175,8 +175,13 @@ def segment_attribute_conflicts(raw: DataFrame) -> DataFrame:
         # A struct is never NULL itself, so a NULL field counts as one value.
         return F.count_distinct(F.struct(F.col(column)))
 
-    counted = raw.groupBy("source_element_key").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Reduce the feed to its distinct attribute combinations first (combined
+    # map-side); the four distinct counts then expand only that small table
+    # instead of every reading.
+    attributes = ["blockface_name", "side_of_street", "parking_space_count", "location"]
+    combos = raw.groupBy("source_element_key", *attributes).agg(F.count(F.lit(1)).alias("n"))
+    counted = combos.groupBy("source_element_key").agg(
+        F.sum("n").alias("rows"),
         distinct_values("blockface_name").alias("names"),
         distinct_values("side_of_street").alias("sides"),
         distinct_values("parking_space_count").alias("space_counts"),

@@ -12,9 +12,10 @@ def meter_activity_sessions(readings: DataFrame, gap_minutes: int = 15) -> DataF
     """Each segment's readings grouped into sessions split by gaps of ``gap_minutes`` or more.
 
     ``session_start`` is the first reading, ``session_end`` the last plus the
-    gap.  Spark's session-window aggregation merges sessions inside each task
-    before the shuffle, so a segment with a large share of the feed reaches
-    its reducer as a few partial sessions rather than as all its rows.
+    gap.  Before the shuffle Spark aggregates readings per segment and event
+    time, so a segment with a large share of the feed reaches its reducer as
+    at most one row per distinct timestamp (one per minute for the feed),
+    however many pay stations report; sessions are then merged in time order.
     """
     # Spark joins two readings exactly one gap apart into one session; a gap
     # one microsecond shorter makes such a pair start a new session instead.

@@ -29,3 +29,15 @@ def test_query_matches_reference(spark, tables, duck, name):
     columns, actual = spark_rows(getattr(queries, name)(spark, tables))
     expected = rows_of(duck.sql(REFERENCE_SQL[name]).df(), columns)
     assert compare(actual, expected) == []
+
+
+@pytest.mark.parametrize("name", ["hourly_mean_occupancy_local", "late_arrival_report", "cell_daily_activity"])
+def test_results_do_not_depend_on_the_session_zone(spark, tables, duck, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        columns, actual = spark_rows(getattr(queries, name)(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = rows_of(duck.sql(REFERENCE_SQL[name]).df(), columns)
+    assert compare(actual, expected) == []

@@ -75,16 +75,22 @@ def approx_popular_cells(
     at most ``counters`` cells, so task memory stays bounded however many
     cells the feed touches.  Summaries are merged by cell id: the merged
     count underestimates a cell's total by at most total / (counters + 1)
-    (0.02 % of all paid vehicles with the default).  Negative occupancy is
-    counted as zero weight, which the feed's rare negative readings barely move.
+    (0.02 % of all paid vehicles with the default).  The summary needs
+    non-negative weights, so the feed's rare negative readings are summed
+    exactly per cell on the side and added back.
     """
-    weighted = assign_grid_cells(readings, grid).select(
-        "cell_id", F.greatest(F.col("paid_occupancy").cast("bigint"), F.lit(0)).alias("weight")
+    cells = assign_grid_cells(readings, grid).select(
+        "cell_id", F.col("paid_occupancy").cast("bigint").alias("paid")
     )
-    summaries = weighted.mapInPandas(
+    summaries = cells.where(F.col("paid") > 0).select("cell_id", F.col("paid").alias("weight")).mapInPandas(
         lambda it: _misra_gries(it, counters), "cell_id bigint, weight bigint"
     )
-    merged = summaries.groupBy("cell_id").agg(F.sum("weight").alias("total"))
+    positive = summaries.groupBy("cell_id").agg(F.sum("weight").alias("positive"))
+    negative = cells.where(F.col("paid") < 0).groupBy("cell_id").agg(F.sum("paid").alias("negative"))
+    merged = positive.join(negative, "cell_id", "full_outer").select(
+        "cell_id",
+        (F.coalesce(F.col("positive"), F.lit(0)) + F.coalesce(F.col("negative"), F.lit(0))).alias("total"),
+    )
     return _rank_top(merged, "cell_id", k).select(
         "rank", "cell_id", F.col("total").alias("approx_total")
     )

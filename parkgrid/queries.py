@@ -310,8 +310,12 @@ def index_current_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_index_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The index after the merge; only new and changed documents are written as bulk files."""
+    folder = run_folder(spark, "upsert_index_documents")
     current = index_log.index_current_state(_log(spark, tables))
-    fresh = jobs.parking_occupancy_job(spark, _raw(spark, tables), run_folder(spark, "upsert_index_documents"))
+    fresh = jobs.parking_occupancy_job(spark, _raw(spark, tables), f"{folder}/job")
+    changed = index_log.changed_documents(current, fresh)
+    export.write_bulk_files(spark, export.bulk_requests(changed), f"{folder}/changes")
     return index_log.upsert_index_documents(current, fresh)
 
 

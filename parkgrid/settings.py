@@ -42,7 +42,7 @@ class Grid:
         return self.columns * self.rows
 
 
-# The Seattle box and cell size the analyses are defined on.
+# The city box and cell size the analyses are defined on.
 CITY_GRID = Grid()
 
 # Sliding window of the cell-activity analysis and the watermark delay of

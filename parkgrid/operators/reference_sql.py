@@ -236,6 +236,14 @@ JOIN ({CLEAN_READINGS_SQL}) r
   ON epoch_ms(r.event_time) >= h.hour_start_ms - 7200000 AND epoch_ms(r.event_time) < h.hour_start_ms + 3600000
 GROUP BY h.hour_start_ms"""
 
+SEGMENT_DAILY_OCCUPANCY_RATIO_SQL = f"""
+SELECT source_element_key, CAST(event_time AS DATE) AS local_day, count(*) AS readings,
+  CAST(sum(paid_occupancy) AS BIGINT) AS paid_sum,
+  CAST(sum(paid_occupancy) FILTER (WHERE space_count > 0) AS DOUBLE)
+    / CAST(sum(space_count) FILTER (WHERE space_count > 0) AS DOUBLE) AS occupancy_ratio
+FROM ({CLEAN_READINGS_SQL})
+GROUP BY 1, 2"""
+
 WEEKDAY_HOUR_PROFILE_SQL = f"""
 SELECT CAST(isodow(event_time) AS INT) AS weekday, CAST(hour(event_time) AS INT) AS hour_of_day,
   count(*) AS readings, CAST(count(DISTINCT CAST(event_time AS DATE)) AS INT) AS days_seen,
@@ -389,6 +397,7 @@ REFERENCE_SQL = {
     "peak_hour_per_day": PEAK_HOUR_PER_DAY_SQL,
     "rolling_three_hour_occupancy": ROLLING_THREE_HOUR_OCCUPANCY_SQL,
     "weekday_hour_profile": WEEKDAY_HOUR_PROFILE_SQL,
+    "segment_daily_occupancy_ratio": SEGMENT_DAILY_OCCUPANCY_RATIO_SQL,
     "activity_rollup_by_area": ACTIVITY_ROLLUP_BY_AREA_SQL,
     "cell_daily_activity": CELL_DAILY_ACTIVITY_SQL,
     "distinct_segments_per_cell": DISTINCT_SEGMENTS_PER_CELL_SQL,

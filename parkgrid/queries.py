@@ -207,6 +207,10 @@ def peak_hour_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return occupancy.peak_hour_per_day(occupancy.hourly_mean_occupancy(_readings(spark, tables)))
 
 
+def segment_daily_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    return occupancy.segment_daily_occupancy_ratio(_readings(spark, tables))
+
+
 def rolling_three_hour_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     return occupancy.rolling_three_hour_occupancy(_readings(spark, tables))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import parkgrid.queries as queries
-from parkgrid.operators import index_log, ranking, spatial
+from parkgrid.operators import ranking, spatial
 from parkgrid.operators.cleaning import clean_readings
 from parkgrid.settings import CELL_INDEX, HOURLY_INDEX
 
@@ -77,13 +77,13 @@ def test_misra_gries_summary_is_bounded_and_close():
 
 
 def test_approx_segments_within_ten_percent(spark, tables):
-    approx = queries.approx_segments_per_cell_day(spark, tables)
+    approx = queries.approx_segments_per_cell_day(spark, tables).withColumnRenamed("readings", "approx_readings")
     exact = queries.cell_daily_activity(spark, tables)
     joined = approx.join(exact, ["cell_id", "local_day"], "full_outer").toPandas()
     assert joined.approx_segments.notna().all() and joined.segments.notna().all()
     error = (joined.approx_segments - joined.segments).abs()
     assert (error <= np.maximum(1, 0.1 * joined.segments)).all()
-    assert (joined["readings"].iloc[:, 0] == joined["readings"].iloc[:, 1]).all() if isinstance(joined["readings"], pd.DataFrame) else True
+    assert (joined.approx_readings == joined.readings).all()
 
 
 def test_approx_quantiles_hold_their_rank_bound(spark, tables, clean):

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from parkgrid.functions.timeparts import local_day
 from parkgrid.operators.spatial import assign_grid_cells, with_cell_centre
 from parkgrid.operators.windows import sliding_window
-from parkgrid.settings import CITY_GRID, Grid
+from parkgrid.settings import CITY_GRID, WINDOW_SIZE, WINDOW_SLIDE, Grid
 
 CELL_WINDOW_COLUMNS = ["cell_id", "window_end_ms", "latitude", "longitude"]
 
 
-def _per_cell_window(readings: DataFrame, measure: F.Column, name: str, grid: Grid, clip: bool) -> DataFrame:
+def _per_cell_window(
+    readings: DataFrame,
+    measure: F.Column,
+    name: str,
+    grid: Grid,
+    clip: bool,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+) -> DataFrame:
     # Expand into the three sliding windows, aggregate partially map-side (so
     # a hot cell is combined before the shuffle), then place the centre on the
     # much smaller aggregate.
     grouped = (
         assign_grid_cells(readings, grid, clip)
-        .groupBy("cell_id", sliding_window().alias("window"))
+        .groupBy("cell_id", sliding_window(size, slide).alias("window"))
         .agg(measure.alias(name))
         .select(
             "cell_id",
@@ -30,7 +38,13 @@ def _per_cell_window(readings: DataFrame, measure: F.Column, name: str, grid: Gr
     return with_cell_centre(grouped, grid).select(*CELL_WINDOW_COLUMNS, name)
 
 
-def cell_activity(readings: DataFrame, grid: Grid = CITY_GRID, clip: bool = False) -> DataFrame:
+def cell_activity(
+    readings: DataFrame,
+    grid: Grid = CITY_GRID,
+    clip: bool = False,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+) -> DataFrame:
     """Readings per grid cell and 15-minute window sliding by 5 minutes.
 
     Labelled by the window's exclusive end in epoch milliseconds and placed
@@ -38,13 +52,15 @@ def cell_activity(readings: DataFrame, grid: Grid = CITY_GRID, clip: bool = Fals
     ``clip`` the caller should pass only in-box readings; the eastern sliver
     then keeps its own row's last column.
     """
-    return _per_cell_window(readings, F.count(F.lit(1)), "reading_count", grid, clip)
+    return _per_cell_window(readings, F.count(F.lit(1)), "reading_count", grid, clip, size, slide)
 
 
-def cell_paid_occupancy(readings: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+def cell_paid_occupancy(
+    readings: DataFrame, grid: Grid = CITY_GRID, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
+) -> DataFrame:
     """Paid vehicles summed per grid cell and sliding window (vehicle-minutes)."""
     return _per_cell_window(
-        readings, F.sum(F.col("paid_occupancy").cast("bigint")), "paid_sum", grid, False
+        readings, F.sum(F.col("paid_occupancy").cast("bigint")), "paid_sum", grid, False, size, slide
     )
 
 

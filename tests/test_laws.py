@@ -251,3 +251,16 @@ def test_batch_job_rerun_gives_the_same_documents(spark, tables):
     second = queries.parking_occupancy_job(spark, tables)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert first.groupBy("index_name", "doc_id").count().where("count > 1").count() == 0
+
+
+def test_window_size_and_field_separator_are_parameters(spark, tables):
+    from parkgrid.operators import activity, feed_lines
+
+    readings = clean_readings(spark.read.parquet(f"{tables}/meter_readings.parquet"))
+    ten_by_five = activity.cell_activity(readings, size="10 minutes", slide="5 minutes")
+    assert ten_by_five.agg(F.sum("reading_count")).first()[0] == 2 * readings.count()
+    lines = spark.read.parquet(f"{tables}/meter_lines.parquet")
+    tabbed = lines.withColumn("value", F.regexp_replace("value", ",", "\t"))
+    a = feed_lines.ingest_meter_lines(tabbed, separator="\t")
+    b = feed_lines.ingest_meter_lines(lines)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -133,6 +133,7 @@ def hotspot_clusters(
     the shared checkpoint folder, so lineage stays short however many rounds
     a long cluster needs.
     """
+    checkpoint_root(spark)  # checkpoints below need the shared folder
     busy = in_grid_cell_counts(readings, grid).where(F.col("readings") >= min_readings)
     busy = busy.checkpoint()
     # Undirected edges between adjacent busy cells, both directions.
@@ -143,7 +144,6 @@ def hotspot_clusters(
         .checkpoint()
     )
     labels = busy.select("cell_id", F.col("cell_id").alias("label"))
-    checkpoint_root(spark)  # fail early when no shared folder is configured
     for _ in range(max_rounds):
         # Smallest label among a cell and its neighbours ...
         neighbour_min = (

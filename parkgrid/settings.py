@@ -6,6 +6,7 @@ here is read from the environment.
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -98,13 +99,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` as the cluster sets it.  Jobs that
     need durable intermediate state write below it so that a lost executor
-    never loses work that only lived on its local disk.
+    never loses work that only lived on its local disk.  Only a local-mode
+    session without the setting gets a temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared storage to find; it keeps its
+        # checkpoints in a fresh folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
     return root.rstrip("/")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,22 +47,29 @@ def popular_blockfaces(readings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _misra_gries(batches, counters: int):
-    """Weighted Misra-Gries summary of (cell_id, weight) batches in bounded memory.
+def misra_gries_summariser(counters: int):
+    """A per-task weighted Misra-Gries summariser of (cell_id, weight) batches.
 
-    Keeps at most ``counters`` cells.  When a merge overflows, the
-    (counters+1)-th largest count is subtracted from all and non-positive
-    cells are dropped; each cell's count then underestimates its total by at
-    most weight / (counters + 1).
+    The returned function keeps at most ``counters`` cells.  When a merge
+    overflows, the (counters+1)-th largest count is subtracted from all and
+    non-positive cells are dropped; each cell's count then underestimates
+    its total by at most weight / (counters + 1).  It is built as a closure
+    so Spark ships it to executors by value.
     """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        sums = batch.groupby("cell_id")["weight"].sum()
-        summary = summary.add(sums, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"cell_id": summary.index.astype("int64"), "weight": summary.values})
+
+    def summarise(batches):
+        import pandas as pd
+
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            sums = batch.groupby("cell_id")["weight"].sum()
+            summary = summary.add(sums, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"cell_id": summary.index.astype("int64"), "weight": summary.values})
+
+    return summarise
 
 
 def approx_popular_cells(
@@ -83,7 +89,7 @@ def approx_popular_cells(
         "cell_id", F.col("paid_occupancy").cast("bigint").alias("paid")
     )
     summaries = cells.where(F.col("paid") > 0).select("cell_id", F.col("paid").alias("weight")).mapInPandas(
-        lambda it: _misra_gries(it, counters), "cell_id bigint, weight bigint"
+        misra_gries_summariser(counters), "cell_id bigint, weight bigint"
     )
     positive = summaries.groupBy("cell_id").agg(F.sum("weight").alias("positive"))
     negative = cells.where(F.col("paid") < 0).groupBy("cell_id").agg(F.sum("paid").alias("negative"))

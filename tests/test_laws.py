@@ -69,7 +69,7 @@ def test_misra_gries_summary_is_bounded_and_close():
     cells = rng.zipf(1.5, 20_000) % 5000
     batch = pd.DataFrame({"cell_id": cells, "weight": rng.integers(0, 30, len(cells))})
     exact = batch.groupby("cell_id").weight.sum()
-    (summary,) = list(ranking._misra_gries(iter([batch.iloc[:7000], batch.iloc[7000:]]), 100))
+    (summary,) = list(ranking.misra_gries_summariser(100)(iter([batch.iloc[:7000], batch.iloc[7000:]])))
     assert len(summary) <= 100
     est = summary.set_index("cell_id").weight
     assert ((exact.reindex(est.index) - est) <= exact.sum() / 101 + 1).all()

@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     functions = available()
     if args.list:
         for name in sorted(functions):
-            print(name)
+            summary = (functions[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {summary[0] if summary else ''}")
         return 0
     if not (args.query and args.tables and args.output):
         parser.error("query, tables and output are required")

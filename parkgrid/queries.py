@@ -58,214 +58,263 @@ def run_folder(spark: SparkSession, job: str) -> str:
 # -- cleaning and parsing -------------------------------------------------
 
 def clean_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed readings whose time, paid vehicles and location all parse."""
     return _readings(spark, tables)
 
 
 def normalize_event_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct time text with the instant it reads as (NULL if it does not parse)."""
     return cleaning.event_time_lookup(_raw(spark, tables))
 
 
 def normalize_paid_occupancy(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct paid-occupancy text with its 32-bit integer value."""
     return cleaning.paid_occupancy_lookup(_raw(spark, tables))
 
 
 def extract_meter_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct location text with the latitude and longitude it reads as."""
     return cleaning.location_lookup(_raw(spark, tables))
 
 
 def dedupe_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct reading, with its first arrival and number of copies."""
     return cleaning.dedupe_readings(_raw(spark, tables))
 
 
 def occupancy_over_capacity(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings reporting more paid vehicles than the segment has paid spaces."""
     return cleaning.occupancy_over_capacity(_readings(spark, tables))
 
 
 def segment_attribute_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Segments whose descriptive attributes disagree between rows."""
     return cleaning.segment_attribute_conflicts(_raw(spark, tables))
 
 
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed latency per local (Pacific) day: counts, late readings, worst and median."""
     return sessions.late_arrival_report(_readings(spark, tables, METER_ZONE), METER_ZONE)
 
 
 # -- raw feed lines ---------------------------------------------------------
 
 def project_meter_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Time, occupancy, capacity and location text of each raw feed line."""
     return feed_lines.project_meter_fields(_lines(spark, tables))
 
 
 def ingest_meter_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean typed readings of the valid raw feed lines, keyed by file and line."""
     return feed_lines.ingest_meter_lines(_lines(spark, tables))
 
 
 def quarantine_meter_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rejected raw feed line with the reason it was rejected."""
     return feed_lines.quarantine_meter_lines(_lines(spark, tables))
 
 
 def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Line counts per landed file and rejection reason."""
     return feed_lines.feed_quality_report(_lines(spark, tables))
 
 
 def clean_readings_quoted(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean typed readings of raw lines parsed as quoted CSV."""
     return feed_lines.quoted_lines(_lines(spark, tables))
 
 
 # -- grid and windows -------------------------------------------------------
 
 def filter_bounding_box(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean readings inside the city box."""
     return spatial.filter_bounding_box(_readings(spark, tables))
 
 
 def assign_grid_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean readings with their grid cell."""
     return spatial.assign_grid_cells(_readings(spark, tables)).select(
         "source_element_key", "event_time", "paid_occupancy", "latitude", "longitude", "cell_id"
     )
 
 
 def locate_cell_centres(spark: SparkSession, tables: str) -> DataFrame:
+    """Each occupied cell with its rounded centre."""
     return spatial.locate_cell_centres(spatial.assign_grid_cells(_readings(spark, tables)))
 
 
 def meters_outside_box(spark: SparkSession, tables: str) -> DataFrame:
+    """Segments with readings outside the city box, and where those lie."""
     return spatial.meters_outside_box(_readings(spark, tables))
 
 
 def distinct_segments_per_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct segments and readings per grid cell."""
     return spatial.distinct_segments_per_cell(_readings(spark, tables))
 
 
 def cell_neighbourhood_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each active cell's readings summed over its 3x3 neighbourhood."""
     return spatial.cell_neighbourhood_activity(_readings(spark, tables))
 
 
 def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Busy cells joined into clusters of adjacent cells."""
     return spatial.hotspot_clusters(spark, _readings(spark, tables))
 
 
 def sliding_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Each clean reading in each of its 15-minute sliding windows."""
     return windows.sliding_windows(_readings(spark, tables))
 
 
 def calendar_day_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Each clean reading with its local calendar day window."""
     return windows.calendar_day_windows(_readings(spark, tables))
 
 
 # -- cell activity ----------------------------------------------------------
 
 def cell_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings per grid cell and 15-minute sliding window, at the cell centre."""
     return activity.cell_activity(_readings(spark, tables))
 
 
 def clipped_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Cell activity over in-box readings, the eastern edge kept in its row."""
     return activity.cell_activity(spatial.filter_bounding_box(_readings(spark, tables)), clip=True)
 
 
 def cell_paid_occupancy(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid vehicles per grid cell and sliding window."""
     return activity.cell_paid_occupancy(_readings(spark, tables))
 
 
 def busiest_window_per_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cell's sliding window with the most readings."""
     return activity.busiest_window_per_cell(activity.cell_activity(_readings(spark, tables)))
 
 
 def cell_activity_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cell window's change in readings against the cell's previous window."""
     return activity.cell_activity_change(activity.cell_activity(_readings(spark, tables)))
 
 
 def cell_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings, paid vehicles and distinct segments per cell and local day."""
     return activity.cell_daily_activity(_readings(spark, tables))
 
 
 def approx_segments_per_cell_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct segments per cell and local day (HyperLogLog++)."""
     return activity.approx_segments_per_cell_day(_readings(spark, tables))
 
 
 # -- occupancy over time ----------------------------------------------------
 
 def hourly_mean_occupancy(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean paid vehicles per reading for each local hour of each day."""
     return occupancy.hourly_mean_occupancy(_readings(spark, tables))
 
 
 def hourly_mean_occupancy_local(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly mean occupancy on the meters' Pacific clock."""
     return occupancy.hourly_mean_occupancy(_readings(spark, tables, METER_ZONE), METER_ZONE)
 
 
 def hourly_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid vehicles over paid spaces per local hour."""
     return occupancy.hourly_occupancy_ratio(_readings(spark, tables))
 
 
 def area_hourly_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid vehicles over paid spaces per area and local hour."""
     return occupancy.area_hourly_occupancy_ratio(_readings(spark, tables, keep=["paid_parking_area"]))
 
 
 def occupancy_by_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Each clean reading with its local hour of day."""
     return occupancy.occupancy_by_hour_of_day(_readings(spark, tables))
 
 
 def peak_hour_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Each local day's hour with the highest mean occupancy."""
     return occupancy.peak_hour_per_day(occupancy.hourly_mean_occupancy(_readings(spark, tables)))
 
 
 def segment_daily_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings, paid vehicles and fullness per segment and local day."""
     return occupancy.segment_daily_occupancy_ratio(_readings(spark, tables))
 
 
 def rolling_three_hour_occupancy(spark: SparkSession, tables: str) -> DataFrame:
+    """Trailing three-hour mean occupancy for every hour with readings."""
     return occupancy.rolling_three_hour_occupancy(_readings(spark, tables))
 
 
 def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings, days and mean occupancy per local weekday and hour."""
     return occupancy.weekday_hour_profile(_readings(spark, tables))
 
 
 def occupancy_trend_per_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares daily occupancy trend per segment."""
     return occupancy.occupancy_trend_per_segment(_readings(spark, tables))
 
 
 def activity_rollup_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings and paid vehicles by sub-area, area and city."""
     return occupancy.activity_rollup_by_area(
         _readings(spark, tables, keep=["paid_parking_area", "paid_parking_sub_area"])
     )
 
 
 def approx_hourly_occupancy_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th percentile per local hour."""
     return occupancy.approx_hourly_occupancy_quantiles(_readings(spark, tables))
 
 
 def meter_activity_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each segment's activity sessions split by 15-minute gaps."""
     return sessions.meter_activity_sessions(_readings(spark, tables))
 
 
 # -- rankings and samples ---------------------------------------------------
 
 def popular_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Top cells by paid vehicles."""
     return ranking.popular_cells(_readings(spark, tables), measure="paid")
 
 
 def popular_cells_by_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Top cells by readings."""
     return ranking.popular_cells(_readings(spark, tables), measure="readings")
 
 
 def popular_blockfaces(spark: SparkSession, tables: str) -> DataFrame:
+    """Top street segments by paid vehicles."""
     return ranking.popular_blockfaces(_readings(spark, tables))
 
 
 def approx_popular_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Top cells by paid vehicles from a bounded-memory sketch."""
     return ranking.approx_popular_cells(_readings(spark, tables))
 
 
 def sample_readings_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of clean readings with their area."""
     return ranking.sample_readings_by_area(_readings(spark, tables, keep=["paid_parking_area"]))
 
 
 # -- documents, export and the index log ------------------------------------
 
 def cell_activity_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Cell activity as search-index documents."""
     return documents.cell_activity_documents(activity.cell_activity(_readings(spark, tables)))
 
 
 def hourly_occupancy_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly mean occupancy as search-index documents."""
     return documents.hourly_occupancy_documents(occupancy.hourly_mean_occupancy(_readings(spark, tables)))
 
 
@@ -284,10 +333,12 @@ def export_search_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parking_occupancy_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole batch job: land readings once, both document sets, bulk files."""
     return jobs.parking_occupancy_job(spark, _raw(spark, tables), run_folder(spark, "parking_occupancy_job"))
 
 
 def land_clean_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean readings landed as a table partitioned by local date."""
     return jobs.land_clean_readings(spark, _raw(spark, tables), run_folder(spark, "land_clean_readings"))
 
 
@@ -306,10 +357,12 @@ def backfill_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_index_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Index log entries whose body or id is unusable."""
     return index_log.validate_index_documents(_log(spark, tables))
 
 
 def index_current_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents each index holds after replaying its log."""
     return index_log.index_current_state(_log(spark, tables))
 
 
@@ -324,14 +377,17 @@ def upsert_index_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reindex_legacy_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly documents with id-less legacy writes given their proper id."""
     return index_log.reindex_legacy_documents(index_log.index_current_state(_log(spark, tables)))
 
 
 # -- models -----------------------------------------------------------------
 
 def occupancy_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next-day hourly occupancy ratio per area from a boosted-tree model."""
     return modelling.occupancy_forecast(_readings(spark, tables, keep=["paid_parking_area"]))
 
 
 def segment_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Segments clustered by their 24-hour occupancy profile."""
     return modelling.segment_profile_clusters(_readings(spark, tables))

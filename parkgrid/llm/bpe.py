@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkgrid.llm.tables import made_once
+
 #: How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,12 +59,6 @@ class MergeTransducer:
         self.finals: list[bytes] = []
         self._state(((-1, b"", ()),))
 
-    def __getstate__(self):
-        return self.ranks, self.max_states
-
-    def __setstate__(self, state):
-        self.__init__(*state)
-
     def _last_merge(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes ``token``."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -159,23 +155,13 @@ class TextEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_kept: int = 300_000):
-        self.pattern, self.max_kept = pattern, max_kept
+        self.max_kept = max_kept
         self.transducer = MergeTransducer(ranks)
-        self._ready()
-
-    def _ready(self) -> None:
         self.kept: dict[str, bytes] = {}
-        self.pieces = regex.compile(self.pattern).findall
+        self.pieces = regex.compile(pattern).findall
         # Python counts four control characters as white space that the pattern does not.
         self.stretches = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
 
-    def __getstate__(self):
-        return self.pattern, self.max_kept, self.transducer
-
-    def __setstate__(self, state):
-        self.pattern, self.max_kept, self.transducer = state
-        self._ready()
-
     def _stretch(self, stretch: str) -> bytes:
         encode = self.transducer.encode_piece
         ids = b"".join([encode(piece.encode()) for piece in self.pieces(stretch)])
@@ -234,11 +220,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", to
     ``tokens`` is replaced; all others stay.  The vocabulary is sent to every
     executor once: its size is fixed by the tokenizer, not by the corpus.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(TextEncoder(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     @F.pandas_udf("binary")
     def ids_of(texts: pd.Series) -> pd.Series:
-        encoder = shared.value
+        encoder = made_once(shared, TextEncoder)
         return pd.Series([encoder.encode(t) if t else b"" for t in texts], dtype=object)
 
     return documents.withColumn(tokens, ids_of(F.col(text)))

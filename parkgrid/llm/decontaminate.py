@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkgrid.llm.arrays import SubstringHashes, combine_words, mix, row_tiles, text_bytes, word_spans
+from parkgrid.llm.tables import made_once
 
 #: Template words in a window.
 WINDOW = 8
@@ -140,7 +141,7 @@ def _question_blocks(benchmark: DataFrame, id_column: str, text: str):
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if rows:
-            yield benchmark.sparkSession.sparkContext.broadcast(Questions([r.id for r in rows], [r.text for r in rows])), items.schema["id"].dataType
+            yield benchmark.sparkSession.sparkContext.broadcast({"ids": [r.id for r in rows], "texts": [r.text for r in rows]}), items.schema["id"].dataType
 
 
 def find_leaks(
@@ -168,12 +169,13 @@ def find_leaks(
 
 def _leak_rows(questions):
     def find(batches):
+        searched = made_once(questions, Questions)
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for row, item, share, reworded in questions.value.matches(batch.column("text")):
+            for row, item, share, reworded in searched.matches(batch.column("text")):
                 best[row, item] = max(best.get((row, item), (0.0, False)), (share, reworded))
             rows = [row for row, _ in best]
-            ids = questions.value.ids
+            ids = searched.ids
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(rows, pa.int64())),
@@ -197,9 +199,10 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
 
 def _clean_rows(questions, text: str):
     def keep(batches):
+        searched = made_once(questions, Questions)
         for batch in batches:
             clean = np.ones(batch.num_rows, bool)
-            clean[[row for row, *_ in questions.value.matches(batch.column(text))]] = False
+            clean[[row for row, *_ in searched.matches(batch.column(text))]] = False
             yield batch.filter(pa.array(clean))
 
     return keep

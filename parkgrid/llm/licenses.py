@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkgrid.llm.tables import computed_once
+
 
 @dataclass(frozen=True)
 class Notice:
@@ -97,16 +99,17 @@ def scan_licenses(
     frame = frame.withColumns(found)
     shares = [_share(n, f"places_{k}") for k, n in enumerate(notices)]
     all_base = F.concat(*[F.col(f"places_{k}") for k in range(len(base))])
-    return frame.withColumn("base_places", F.coalesce(all_base, F.array().cast("array<int>"))).select(
-        F.col("id").alias(id_column),
-        F.size("words").cast("long").alias("n_words"),
-        F.size("base_places").cast("long").alias("n_base"),
-        F.array_min("base_places").cast("long").alias("first_word"),
-        F.array_max("base_places").cast("long").alias("last_word"),
-        _labels(notices[: len(base)]).alias("base_labels"),
-        _labels(notices).alias("labels"),
-        F.greatest(*shares, F.lit(0.0)).alias("score"),
-    )
+    frame = frame.withColumn("base_places", F.coalesce(all_base, F.array().cast("array<int>")))
+    found = {
+        "n_words": F.size("words").cast("long"),
+        "n_base": F.size("base_places").cast("long"),
+        "first_word": F.array_min("base_places").cast("long"),
+        "last_word": F.array_max("base_places").cast("long"),
+        "base_labels": _labels(notices[: len(base)]),
+        "labels": _labels(notices),
+        "score": F.greatest(*shares, F.lit(0.0)),
+    }
+    return computed_once(frame, ["id"], found).withColumnRenamed("id", id_column)
 
 
 def _places(notice: Notice, entry: int) -> Column:

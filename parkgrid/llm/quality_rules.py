@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkgrid.llm.tables import stored
+from parkgrid.llm.tables import computed_once, stored
 
 #: ASCII white space between words.
 SPACE = " \t\n\x0b\x0c\r"
@@ -24,6 +24,10 @@ SYMBOLS = "#*$%&|<>"
 #: Labelled documents from which the rules are learned, at most.
 MAX_LABELLED = 20_000
 
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_capitals", "n_punctuation", "n_distinct_words", "n_lines", "n_dup_lines", "n_repeat_words",
+)
+
 #: Measures on which rules may set thresholds, each by its definition.
 MEASURES = {
     "symbols_per_word": "try_divide(n_symbols, n_words)",
@@ -46,7 +50,8 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of anything but ASCII white space.  ``n_repeat_words``
     counts the words that lie in a window of three words found twice or more
-    in the text.  A null text has none of anything.
+    in the text.  A null text has none of anything.  Columns that are already
+    named like a count are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(body, F.lit(SPACE))
@@ -82,7 +87,8 @@ def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     frame = frame.withColumn("_repeated", F.sort_array(repeated))
     new_words = F.transform("_repeated", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_repeated", i + 1) - at, F.lit(3))))
     total = F.aggregate(new_words, F.lit(0).cast("long"), lambda a, b: a + b)
-    return frame.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("_words", "_lines", "_triples", "_sorted", "_repeated")
+    counts = {c: F.col(c) for c in COUNTS[:-1]} | {"n_repeat_words": F.coalesce(total, F.lit(0).cast("long"))}
+    return computed_once(frame, [c for c in documents.columns if c.lower() not in counts], counts)
 
 
 def measures() -> dict[str, Column]:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkgrid.settings import checkpoint_root
 
@@ -23,3 +27,21 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_folder(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def computed_once(frame: DataFrame, kept: list[str], computed: dict[str, Column]) -> DataFrame:
+    """The columns ``kept`` and ``computed`` of each row, the latter evaluated exactly once.
+
+    The optimizer moves filters below projections by copying what they refer
+    to.  It does not look into a generator, so costly expressions pass through
+    one that makes a single row.
+    """
+    return frame.select(*[F.col(f"`{c}`") for c in kept], F.inline(F.array(F.struct(*[c.alias(n) for n, c in computed.items()]))))
+
+
+def made_once(shared: Broadcast, make: Callable[..., Any]) -> Any:
+    """What ``make`` builds from a broadcast dictionary, kept for later tasks of the same worker process."""
+    parts = shared.value
+    if "made" not in parts:
+        parts["made"] = make(**parts)
+    return parts["made"]

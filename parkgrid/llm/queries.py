@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkgrid.llm import bpe, decontaminate, jaccard_join, licenses, quality_rules, repeats, sharding, url_filter
+from parkgrid.llm import bpe, decontaminate, html_extract, jaccard_join, language_model, licenses, quality_rules, repeats, sharding, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -70,3 +70,15 @@ def training_shards(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Which pages to fetch or keep, by URL."""
     return url_filter.judge_urls(_table(spark, tables, "pages"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of all web pages."""
+    texts = html_extract.extract_text(_table(spark, tables, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of all documents under a model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_texts(_table(spark, tables, "documents"), held_out)

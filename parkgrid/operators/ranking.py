@@ -100,20 +100,3 @@ def approx_popular_cells(
     return _rank_top(merged, "cell_id", k).select(
         "rank", "cell_id", F.col("total").alias("approx_total")
     )
-
-
-def sample_readings_by_area(readings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each reading kept independently with probability ``fraction``.
-
-    An independent Bernoulli draw per row gives every area (stratum) the same
-    expected share; the seed makes the draw repeatable over the same input.
-    """
-    return readings.where(F.rand(seed) < F.lit(fraction)).select(
-        "paid_parking_area",
-        "source_element_key",
-        "event_time",
-        "paid_occupancy",
-        "latitude",
-        "longitude",
-        "space_count",
-    )

@@ -122,7 +122,6 @@ def hotspot_clusters(
     readings: DataFrame,
     min_readings: int = 50,
     grid: Grid = CITY_GRID,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Busy cells joined into clusters of adjacent cells (diagonals included).
 
@@ -144,7 +143,7 @@ def hotspot_clusters(
         .checkpoint()
     )
     labels = busy.select("cell_id", F.col("cell_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among a cell and its neighbours ...
         neighbour_min = (
             edges.join(labels.withColumnRenamed("cell_id", "other"), "other")

@@ -31,7 +31,7 @@ from parkgrid.operators import (
 )
 from parkgrid.plans import documents, export, jobs
 from parkgrid.settings import METER_ZONE, checkpoint_root
-from parkgrid.sources.meter_feed import read_table
+from parkgrid.sources.meter_feed import read_table, sample_rows
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +43,8 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
+    # A body that repeats a key is still one JSON object; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, f"{tables}/index_documents.parquet")
 
 
@@ -302,8 +304,11 @@ def approx_popular_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_readings_by_area(spark: SparkSession, tables: str) -> DataFrame:
-    """A repeatable 1% Bernoulli sample of clean readings with their area."""
-    return ranking.sample_readings_by_area(_readings(spark, tables, keep=["paid_parking_area"]))
+    """A repeatable 1% sample of clean readings: every area has the same expected share."""
+    sampled = sample_rows(_raw(spark, tables), 0.01)
+    return cleaning.clean_readings(sampled, keep=["paid_parking_area"]).select(
+        "paid_parking_area", "source_element_key", "event_time", "paid_occupancy", "latitude", "longitude", "space_count"
+    )
 
 
 # -- documents, export and the index log ------------------------------------

@@ -16,33 +16,19 @@ from pyspark.sql import functions as F
 _COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
 
 
-def read_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A Parquet table, such as the typed meter feed or the index write log.
-
-    With ``spread`` a scan that yields fewer splits than the cluster has cores
-    is spread over all of them (see ``spread_over_cores``).
-    """
-    table = spark.read.parquet(path)
-    return spread_over_cores(table) if spread else table
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, such as the typed meter feed or the index write log."""
+    return spark.read.parquet(path)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over every core when it has fewer splits than cores.
+def sample_rows(table: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
+    """Rows of a table just read from files, each kept with probability ``fraction``.
 
-    Parquet splits no finer than a row group, so a feed landed as a few large
-    row groups is read by a few tasks and the text parsing that follows
-    would run on a few cores.  A large feed spread over many files already
-    has many more splits than cores, and is returned unchanged.
+    The draw depends on the seed, the file's name and the row's place in it, so
+    the sample is the same however the scan is split.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return table.where(F.shiftrightunsigned(draw, 11) / F.lit(2.0**53) < fraction)
 
 
 def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:

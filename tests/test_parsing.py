@@ -111,3 +111,57 @@ def test_clean_readings_keeps_only_fully_parsed_rows(spark):
     out = clean_readings(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
     assert len(out) == 3
     assert sorted([r["space_count"] for r in out], key=lambda v: (v is None, v)) == [6, 6, None]
+
+
+def test_quoted_lines_follow_csv_quoting(spark):
+    # Made-up lines: a doubled quote with a comma, and a backslash before the closing quote.
+    from parkgrid.operators.feed_lines import quoted_lines
+
+    rest = 'E,1,120,8,Area,Sub,2.50,Paid,POINT (-122.3 47.6)'
+    lines = [("f", n, f"03/04/2024 09:00:00 AM,3,{name},{rest}") for n, name in enumerate(['"A ""X"" ST, N"', '"A, B \\"', "PLAIN"])]
+    frame = spark.createDataFrame(lines, "file_name string, line_number long, value string")
+    assert {r.line_number for r in quoted_lines(frame).collect()} == {0, 1, 2}
+
+
+def test_index_bodies_are_exactly_one_object(spark):
+    from pyspark.sql import functions as F
+
+    from parkgrid.operators.index_log import is_json_object
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Made-up bodies, some with text or a second object behind the first.
+    bodies = {'{"a":"1"}': True, '{"a":"1"} x': False, '{"a":"1"}{"b":"2"}': False, '{"a":"1"},{"b":"2"}': False, '{"a":"1","a":"2"}': True, "[1]": False, "": False}
+    frame = spark.createDataFrame([(b,) for b in bodies], "source string")
+    assert {r.source: r.ok for r in frame.select("source", is_json_object(F.col("source")).alias("ok")).collect()} == bodies
+
+
+def test_sample_does_not_depend_on_the_scan(spark, tmp_path):
+    from parkgrid.sources.meter_feed import read_table, sample_rows
+
+    path = str(tmp_path / "rows")
+    spark.range(20_000).write.option("parquet.block.size", 20_000).parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    for size in (before, "8k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(r.id for r in sample_rows(read_table(spark, path), 0.1).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1]
+    assert 1800 < len(samples[0]) < 2200
+
+
+def test_feed_stream_reads_old_files(spark, tmp_path):
+    import os
+    import time
+
+    from parkgrid.streaming.windowed import read_feed_stream
+
+    folder = str(tmp_path / "feed")
+    for name, age in (("old", 30), ("new", 0)):
+        spark.range(5).coalesce(1).write.parquet(f"{folder}/{name}")
+        for file in (tmp_path / "feed" / name).glob("part-*"):
+            os.utime(file, (time.time() - age * 86_400,) * 2)
+    stream = read_feed_stream(spark, folder, "id long")
+    query = stream.writeStream.format("memory").queryName("old_files").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("old_files").count() == 10

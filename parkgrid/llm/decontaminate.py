@@ -87,9 +87,9 @@ class Templates:
 class Questions:
     """Benchmark questions, indexed by the hashes of their template windows."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids = ids
-        data, bounds = text_bytes(pa.array(texts, pa.large_string()))
+        data, bounds = text_bytes(texts)
         self.words = Templates(data, bounds)
         hashes, at, rows = self.words.windows()
         order = np.argsort(hashes, kind="stable")
@@ -139,9 +139,10 @@ def _question_blocks(benchmark: DataFrame, id_column: str, text: str):
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        if rows:
-            yield benchmark.sparkSession.sparkContext.broadcast({"ids": [r.id for r in rows], "texts": [r.text for r in rows]}), items.schema["id"].dataType
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        if rows.num_rows:
+            questions = {"ids": pa.concat_arrays(rows.column("id").chunks), "texts": pa.concat_arrays(rows.column("text").chunks)}
+            yield benchmark.sparkSession.sparkContext.broadcast(questions), items.schema["id"].dataType
 
 
 def find_leaks(
@@ -175,11 +176,10 @@ def _leak_rows(questions):
             for row, item, share, reworded in searched.matches(batch.column("text")):
                 best[row, item] = max(best.get((row, item), (0.0, False)), (share, reworded))
             rows = [row for row, _ in best]
-            ids = searched.ids
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(rows, pa.int64())),
-                    pa.array([ids[item] for _, item in best], pa.array(ids).type),
+                    searched.ids.take(pa.array([item for _, item in best], pa.int64())),
                     pa.array([share for share, _ in best.values()], pa.float64()),
                     pa.array([reworded for _, reworded in best.values()], pa.bool_()),
                 ],

@@ -21,21 +21,23 @@ def _per_cell_window(
     clip: bool,
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     # Expand into the three sliding windows, aggregate partially map-side (so
     # a hot cell is combined before the shuffle), then place the centre on the
     # much smaller aggregate.
     grouped = (
         assign_grid_cells(readings, grid, clip)
-        .groupBy("cell_id", sliding_window(size, slide).alias("window"))
+        .groupBy(*by, "cell_id", sliding_window(size, slide).alias("window"))
         .agg(measure.alias(name))
         .select(
+            *by,
             "cell_id",
             F.unix_millis(F.col("window.end")).alias("window_end_ms"),
             name,
         )
     )
-    return with_cell_centre(grouped, grid).select(*CELL_WINDOW_COLUMNS, name)
+    return with_cell_centre(grouped, grid).select(*by, *CELL_WINDOW_COLUMNS, name)
 
 
 def cell_activity(
@@ -55,6 +57,11 @@ def cell_activity(
     return _per_cell_window(readings, F.count(F.lit(1)), "reading_count", grid, clip, size, slide)
 
 
+def cell_activity_by_area(readings: DataFrame, grid: Grid = CITY_GRID, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Cell activity split by the readings' own ``paid_parking_area``; a missing area is one of its own."""
+    return _per_cell_window(readings, F.count(F.lit(1)), "reading_count", grid, False, size, slide, ("paid_parking_area",))
+
+
 def cell_paid_occupancy(
     readings: DataFrame, grid: Grid = CITY_GRID, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
 ) -> DataFrame:

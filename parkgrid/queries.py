@@ -25,6 +25,7 @@ from parkgrid.operators import (
     modelling,
     occupancy,
     ranking,
+    segments,
     sessions,
     spatial,
     windows,
@@ -107,13 +108,15 @@ def project_meter_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_meter_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean typed readings of the valid raw feed lines, keyed by file and line."""
-    return feed_lines.ingest_meter_lines(_lines(spark, tables))
+    """Clean typed readings of the valid raw feed lines, keyed by file and line; the rest is quarantined."""
+    return jobs.land_feed_lines(spark, _lines(spark, tables), run_folder(spark, "ingest_meter_files"))[0]
 
 
 def quarantine_meter_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every rejected raw feed line with the reason it was rejected."""
-    return feed_lines.quarantine_meter_lines(_lines(spark, tables))
+    """The quarantine table: every rejected raw feed line with the reason it was rejected."""
+    path = run_folder(spark, "quarantine_meter_lines")
+    feed_lines.quarantine_meter_lines(_lines(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,6 +190,11 @@ def clipped_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     return activity.cell_activity(spatial.filter_bounding_box(_readings(spark, tables)), clip=True)
 
 
+def cell_activity_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """Cell activity split by paid-parking area, to compare neighbourhoods on one map."""
+    return activity.cell_activity_by_area(_readings(spark, tables, keep=["paid_parking_area"]))
+
+
 def cell_paid_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Paid vehicles per grid cell and sliding window."""
     return activity.cell_paid_occupancy(_readings(spark, tables))
@@ -281,6 +289,26 @@ def meter_activity_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.meter_activity_sessions(_readings(spark, tables))
 
 
+# -- street segments ----------------------------------------------------------
+
+def segment_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Each street segment with its settled name, area, capacity, price and position."""
+    return segments.segment_directory(_raw(spark, tables)).select(
+        "source_element_key", "blockface_name", "side_of_street", "paid_parking_area", "paid_parking_sub_area",
+        "parking_category", "parking_time_limit_category", "paid_parking_rate", "space_count", "position.latitude", "position.longitude",
+    )
+
+
+def parking_revenue_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated parking revenue per area and day."""
+    return segments.revenue_by_area(_raw(spark, tables))
+
+
+def nearest_free_parking(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest segment with free spaces for each hour in which one is full."""
+    return segments.nearest_free_parking(_raw(spark, tables))
+
+
 # -- rankings and samples ---------------------------------------------------
 
 def popular_cells(spark: SparkSession, tables: str) -> DataFrame:
@@ -342,6 +370,11 @@ def parking_occupancy_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.parking_occupancy_job(spark, _raw(spark, tables), run_folder(spark, "parking_occupancy_job"))
 
 
+def feed_files_to_index(spark: SparkSession, tables: str) -> DataFrame:
+    """From raw feed lines to the documents of both indexes, with clean readings and a quarantine table."""
+    return jobs.feed_files_to_index(spark, _lines(spark, tables), run_folder(spark, "feed_files_to_index"))
+
+
 def land_clean_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Clean readings landed as a table partitioned by local date."""
     return jobs.land_clean_readings(spark, _raw(spark, tables), run_folder(spark, "land_clean_readings"))
@@ -352,10 +385,11 @@ def backfill_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "backfill_cell_activity")
     landed = jobs.land_clean_readings(spark, _raw(spark, tables), f"{folder}/readings")
     jobs.write_backfill(spark, activity.cell_activity(landed.drop("reading_date")), f"{folder}/cell_activity")
-    jobs.write_backfill(spark, jobs.backfill_cell_activity(landed), f"{folder}/cell_activity")
-    start_ms, end_ms = jobs.backfill_window_range("2024-03-06", "2024-03-08")
+    first, last = "2024-03-06", "2024-03-08"
+    jobs.write_backfill(spark, jobs.backfill_cell_activity(landed, first, last), f"{folder}/cell_activity", first, last)
+    start_ms, end_ms = jobs.backfill_window_range(first, last)
     return (
-        spark.read.parquet(f"{folder}/cell_activity")
+        jobs.read_cell_activity(spark, f"{folder}/cell_activity")
         .where(F.col("window_end_ms").between(start_ms, end_ms - 1))
         .select("cell_id", "window_end_ms", "latitude", "longitude", "reading_count")
     )
@@ -375,7 +409,9 @@ def upsert_index_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The index after the merge; only new and changed documents are written as bulk files."""
     folder = run_folder(spark, "upsert_index_documents")
     current = index_log.index_current_state(_log(spark, tables))
-    fresh = jobs.parking_occupancy_job(spark, _raw(spark, tables), f"{folder}/job")
+    readings = jobs.land_clean_readings(spark, _raw(spark, tables), f"{folder}/readings")
+    jobs.occupancy_documents(readings).write.parquet(f"{folder}/documents")
+    fresh = spark.read.parquet(f"{folder}/documents")
     changed = index_log.changed_documents(current, fresh)
     export.write_bulk_files(spark, export.bulk_requests(changed), f"{folder}/changes")
     return index_log.upsert_index_documents(current, fresh)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from parkgrid.functions.timeparts import local_day, local_midnight, to_wall_clock
 from parkgrid.operators.cleaning import clean_readings
@@ -34,11 +33,9 @@ def _previous_high_marks(spark: SparkSession, state: str, batch_id: int):
     # Largest event time and local time seen in batches before this one.
     if batch_id == 0:
         return None, None
-    try:
-        row = spark.read.parquet(f"{state}/batch_id={batch_id - 1}").first()
-    except AnalysisException:
-        return None, None
-    return (row["max_event_ms"], row["max_local_ms"]) if row else (None, None)
+    # Every batch leaves its marks; without them nothing would count as late, so let the query fail.
+    row = spark.read.parquet(f"{state}/batch_id={batch_id - 1}").first()
+    return row["max_event_ms"], row["max_local_ms"]
 
 
 def late_readings(readings: DataFrame, event_mark_ms, local_mark_ms, zone: str, delay_ms: int) -> DataFrame:

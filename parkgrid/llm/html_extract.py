@@ -220,7 +220,9 @@ def _training_pages(pages: list[str]) -> Iterator[tuple[list[list[str]], list[in
 def fit_field(pages: DataFrame, content: str = "html", most: int = TRAINING_PAGES) -> BlockField:
     """Train on at most ``most`` pages of moderate length that have an article or main element."""
     marked = pages.where(F.col(content).rlike("(?i)<(article|main)[ >]") & (F.length(content) < 50_000)).select(F.col(content).alias("page"))
-    rows = marked.orderBy(F.xxhash64("page")).limit(most).collect()
+    # Hashes first: only the chosen pages themselves travel.
+    chosen = [r.hash for r in marked.select(F.xxhash64("page").alias("hash")).distinct().orderBy("hash").limit(most).collect()]
+    rows = marked.withColumn("hash", F.xxhash64("page")).where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect()
     return train(list(_training_pages([r.page for r in rows])))
 
 

@@ -83,13 +83,17 @@ def parse_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ())
     )
 
 
-def clean_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+def clean_readings(
+    raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = (), columns: Sequence[str] = READING_COLUMNS
+) -> DataFrame:
     """Typed readings whose time, paid occupancy and location all parse.
 
     Rows failing any of the three are dropped; repeated rows stay.
     ``space_count`` is the capacity when it is a plain unsigned integer and
     NULL otherwise, never a reason to drop a row.  ``keep`` names further feed
     columns to carry along unchanged (for example ``paid_parking_area``).
+    ``columns`` names the typed columns to return; the scan reads only the feed
+    columns that these and the three checks need.
 
     Works on batch and streaming DataFrames.
     """
@@ -99,7 +103,7 @@ def clean_readings(raw: DataFrame, zone: str = "UTC", keep: Sequence[str] = ())
         & F.col("paid_occupancy").isNotNull()
         & F.col("latitude").isNotNull()
     )
-    return keep_rows(parsed, valid, [*keep, *READING_COLUMNS])
+    return keep_rows(parsed, valid, [*keep, *columns])
 
 
 def keep_rows(df: DataFrame, condition: F.Column, columns: Sequence[str]) -> DataFrame:

@@ -50,24 +50,30 @@ def popular_blockfaces(readings: DataFrame, k: int = 10) -> DataFrame:
 def misra_gries_summariser(counters: int):
     """A per-task weighted Misra-Gries summariser of (cell_id, weight) batches.
 
-    The returned function keeps at most ``counters`` cells.  When a merge
-    overflows, the (counters+1)-th largest count is subtracted from all and
-    non-positive cells are dropped; each cell's count then underestimates
-    its total by at most weight / (counters + 1).  It is built as a closure
-    so Spark ships it to executors by value.
+    Positive and negative weights are summed apart, each for at most
+    ``counters`` cells.  When a merge overflows, the largest ``counters`` sums
+    stay, less the next one; each sum is then too small by at most the
+    weight of its sign / (counters + 1).  It is built as a closure so Spark
+    ships it to executors by value.
     """
 
     def summarise(batches):
         import pandas as pd
 
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            sums = batch.groupby("cell_id")["weight"].sum()
-            summary = summary.add(sums, fill_value=0).astype("int64")
+        def merge(summary, cells, weights):
+            summary = summary.add(weights.groupby(cells).sum(), fill_value=0).astype("int64")
             if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"cell_id": summary.index.astype("int64"), "weight": summary.values})
+                largest = summary.nlargest(counters + 1)
+                summary = largest.iloc[:-1] - largest.iloc[-1]
+            return summary
+
+        gained = lost = pd.Series(dtype="int64")
+        for batch in batches:
+            negative = batch["weight"] < 0
+            gained = merge(gained, batch["cell_id"], batch["weight"].clip(lower=0))
+            lost = merge(lost, batch["cell_id"][negative], -batch["weight"][negative])
+        total = gained.sub(lost, fill_value=0).astype("int64")
+        yield pd.DataFrame({"cell_id": total.index.astype("int64"), "weight": total.values})
 
     return summarise
 
@@ -80,23 +86,15 @@ def approx_popular_cells(
     Each task streams its readings through a weighted Misra-Gries summary of
     at most ``counters`` cells, so task memory stays bounded however many
     cells the feed touches.  Summaries are merged by cell id: the merged
-    count underestimates a cell's total by at most total / (counters + 1)
-    (0.02 % of all paid vehicles with the default).  The summary needs
-    non-negative weights, so the feed's rare negative readings are summed
-    exactly per cell on the side and added back.
+    count differs from a cell's total by at most 1 / (counters + 1) of all
+    paid vehicles (0.02 % with the default); the feed's rare negative readings
+    have a summary of their own.  Cells without paid vehicles count as 0.
     """
     cells = assign_grid_cells(readings, grid).select(
-        "cell_id", F.col("paid_occupancy").cast("bigint").alias("paid")
-    )
-    summaries = cells.where(F.col("paid") > 0).select("cell_id", F.col("paid").alias("weight")).mapInPandas(
-        misra_gries_summariser(counters), "cell_id bigint, weight bigint"
-    )
-    positive = summaries.groupBy("cell_id").agg(F.sum("weight").alias("positive"))
-    negative = cells.where(F.col("paid") < 0).groupBy("cell_id").agg(F.sum("paid").alias("negative"))
-    merged = positive.join(negative, "cell_id", "full_outer").select(
-        "cell_id",
-        (F.coalesce(F.col("positive"), F.lit(0)) + F.coalesce(F.col("negative"), F.lit(0))).alias("total"),
+        "cell_id", F.col("paid_occupancy").cast("bigint").alias("weight")
     )
+    summaries = cells.mapInPandas(misra_gries_summariser(counters), "cell_id bigint, weight bigint")
+    merged = summaries.groupBy("cell_id").agg(F.sum("weight").alias("total"))
     return _rank_top(merged, "cell_id", k).select(
         "rank", "cell_id", F.col("total").alias("approx_total")
     )

@@ -49,8 +49,8 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, f"{tables}/index_documents.parquet")
 
 
-def _readings(spark: SparkSession, tables: str, zone: str = "UTC", keep=()) -> DataFrame:
-    return cleaning.clean_readings(_raw(spark, tables), zone, keep)
+def _readings(spark: SparkSession, tables: str, zone: str = "UTC", keep=(), columns=cleaning.READING_COLUMNS) -> DataFrame:
+    return cleaning.clean_readings(_raw(spark, tables), zone, keep, columns)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -97,7 +97,7 @@ def segment_attribute_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     """Feed latency per local (Pacific) day: counts, late readings, worst and median."""
-    return sessions.late_arrival_report(_readings(spark, tables, METER_ZONE), METER_ZONE)
+    return sessions.late_arrival_report(_readings(spark, tables, METER_ZONE, columns=["event_time", "arrival_time"]), METER_ZONE)
 
 
 # -- raw feed lines ---------------------------------------------------------
@@ -145,7 +145,7 @@ def assign_grid_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def locate_cell_centres(spark: SparkSession, tables: str) -> DataFrame:
     """Each occupied cell with its rounded centre."""
-    return spatial.locate_cell_centres(spatial.assign_grid_cells(_readings(spark, tables)))
+    return spatial.locate_cell_centres(spatial.assign_grid_cells(_readings(spark, tables, columns=["latitude", "longitude"])))
 
 
 def meters_outside_box(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,17 +155,17 @@ def meters_outside_box(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_segments_per_cell(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct segments and readings per grid cell."""
-    return spatial.distinct_segments_per_cell(_readings(spark, tables))
+    return spatial.distinct_segments_per_cell(_readings(spark, tables, columns=["source_element_key", "latitude", "longitude"]))
 
 
 def cell_neighbourhood_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Each active cell's readings summed over its 3x3 neighbourhood."""
-    return spatial.cell_neighbourhood_activity(_readings(spark, tables))
+    return spatial.cell_neighbourhood_activity(_readings(spark, tables, columns=["latitude", "longitude"]))
 
 
 def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Busy cells joined into clusters of adjacent cells."""
-    return spatial.hotspot_clusters(spark, _readings(spark, tables))
+    return spatial.hotspot_clusters(spark, _readings(spark, tables, columns=["latitude", "longitude"]))
 
 
 def sliding_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -182,32 +182,32 @@ def calendar_day_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Readings per grid cell and 15-minute sliding window, at the cell centre."""
-    return activity.cell_activity(_readings(spark, tables))
+    return activity.cell_activity(_readings(spark, tables, columns=["event_time", "latitude", "longitude"]))
 
 
 def clipped_cell_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Cell activity over in-box readings, the eastern edge kept in its row."""
-    return activity.cell_activity(spatial.filter_bounding_box(_readings(spark, tables)), clip=True)
+    return activity.cell_activity(spatial.filter_bounding_box(_readings(spark, tables, columns=["event_time", "latitude", "longitude"])), clip=True)
 
 
 def cell_activity_by_area(spark: SparkSession, tables: str) -> DataFrame:
     """Cell activity split by paid-parking area, to compare neighbourhoods on one map."""
-    return activity.cell_activity_by_area(_readings(spark, tables, keep=["paid_parking_area"]))
+    return activity.cell_activity_by_area(_readings(spark, tables, keep=["paid_parking_area"], columns=["event_time", "latitude", "longitude"]))
 
 
 def cell_paid_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Paid vehicles per grid cell and sliding window."""
-    return activity.cell_paid_occupancy(_readings(spark, tables))
+    return activity.cell_paid_occupancy(_readings(spark, tables, columns=["event_time", "paid_occupancy", "latitude", "longitude"]))
 
 
 def busiest_window_per_cell(spark: SparkSession, tables: str) -> DataFrame:
     """Each cell's sliding window with the most readings."""
-    return activity.busiest_window_per_cell(activity.cell_activity(_readings(spark, tables)))
+    return activity.busiest_window_per_cell(activity.cell_activity(_readings(spark, tables, columns=["event_time", "latitude", "longitude"])))
 
 
 def cell_activity_change(spark: SparkSession, tables: str) -> DataFrame:
     """Each cell window's change in readings against the cell's previous window."""
-    return activity.cell_activity_change(activity.cell_activity(_readings(spark, tables)))
+    return activity.cell_activity_change(activity.cell_activity(_readings(spark, tables, columns=["event_time", "latitude", "longitude"])))
 
 
 def cell_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,22 +224,22 @@ def approx_segments_per_cell_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def hourly_mean_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Mean paid vehicles per reading for each local hour of each day."""
-    return occupancy.hourly_mean_occupancy(_readings(spark, tables))
+    return occupancy.hourly_mean_occupancy(_readings(spark, tables, columns=["event_time", "paid_occupancy"]))
 
 
 def hourly_mean_occupancy_local(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly mean occupancy on the meters' Pacific clock."""
-    return occupancy.hourly_mean_occupancy(_readings(spark, tables, METER_ZONE), METER_ZONE)
+    return occupancy.hourly_mean_occupancy(_readings(spark, tables, METER_ZONE, columns=["event_time", "paid_occupancy"]), METER_ZONE)
 
 
 def hourly_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """Paid vehicles over paid spaces per local hour."""
-    return occupancy.hourly_occupancy_ratio(_readings(spark, tables))
+    return occupancy.hourly_occupancy_ratio(_readings(spark, tables, columns=["event_time", "paid_occupancy", "space_count"]))
 
 
 def area_hourly_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """Paid vehicles over paid spaces per area and local hour."""
-    return occupancy.area_hourly_occupancy_ratio(_readings(spark, tables, keep=["paid_parking_area"]))
+    return occupancy.area_hourly_occupancy_ratio(_readings(spark, tables, keep=["paid_parking_area"], columns=["event_time", "paid_occupancy", "space_count"]))
 
 
 def occupancy_by_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
@@ -249,7 +249,7 @@ def occupancy_by_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def peak_hour_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Each local day's hour with the highest mean occupancy."""
-    return occupancy.peak_hour_per_day(occupancy.hourly_mean_occupancy(_readings(spark, tables)))
+    return occupancy.peak_hour_per_day(occupancy.hourly_mean_occupancy(_readings(spark, tables, columns=["event_time", "paid_occupancy"])))
 
 
 def segment_daily_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame:
@@ -259,12 +259,12 @@ def segment_daily_occupancy_ratio(spark: SparkSession, tables: str) -> DataFrame
 
 def rolling_three_hour_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Trailing three-hour mean occupancy for every hour with readings."""
-    return occupancy.rolling_three_hour_occupancy(_readings(spark, tables))
+    return occupancy.rolling_three_hour_occupancy(_readings(spark, tables, columns=["event_time", "paid_occupancy"]))
 
 
 def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Readings, days and mean occupancy per local weekday and hour."""
-    return occupancy.weekday_hour_profile(_readings(spark, tables))
+    return occupancy.weekday_hour_profile(_readings(spark, tables, columns=["event_time", "paid_occupancy"]))
 
 
 def occupancy_trend_per_segment(spark: SparkSession, tables: str) -> DataFrame:
@@ -281,7 +281,7 @@ def activity_rollup_by_area(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_hourly_occupancy_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile per local hour."""
-    return occupancy.approx_hourly_occupancy_quantiles(_readings(spark, tables))
+    return occupancy.approx_hourly_occupancy_quantiles(_readings(spark, tables, columns=["event_time", "paid_occupancy"]))
 
 
 def meter_activity_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -313,22 +313,22 @@ def nearest_free_parking(spark: SparkSession, tables: str) -> DataFrame:
 
 def popular_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Top cells by paid vehicles."""
-    return ranking.popular_cells(_readings(spark, tables), measure="paid")
+    return ranking.popular_cells(_readings(spark, tables, columns=["paid_occupancy", "latitude", "longitude"]), measure="paid")
 
 
 def popular_cells_by_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Top cells by readings."""
-    return ranking.popular_cells(_readings(spark, tables), measure="readings")
+    return ranking.popular_cells(_readings(spark, tables, columns=["latitude", "longitude"]), measure="readings")
 
 
 def popular_blockfaces(spark: SparkSession, tables: str) -> DataFrame:
     """Top street segments by paid vehicles."""
-    return ranking.popular_blockfaces(_readings(spark, tables))
+    return ranking.popular_blockfaces(_readings(spark, tables, columns=["source_element_key", "paid_occupancy"]))
 
 
 def approx_popular_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Top cells by paid vehicles from a bounded-memory sketch."""
-    return ranking.approx_popular_cells(_readings(spark, tables))
+    return ranking.approx_popular_cells(_readings(spark, tables, columns=["paid_occupancy", "latitude", "longitude"]))
 
 
 def sample_readings_by_area(spark: SparkSession, tables: str) -> DataFrame:
@@ -343,12 +343,12 @@ def sample_readings_by_area(spark: SparkSession, tables: str) -> DataFrame:
 
 def cell_activity_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Cell activity as search-index documents."""
-    return documents.cell_activity_documents(activity.cell_activity(_readings(spark, tables)))
+    return documents.cell_activity_documents(activity.cell_activity(_readings(spark, tables, columns=["event_time", "latitude", "longitude"])))
 
 
 def hourly_occupancy_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly mean occupancy as search-index documents."""
-    return documents.hourly_occupancy_documents(occupancy.hourly_mean_occupancy(_readings(spark, tables)))
+    return documents.hourly_occupancy_documents(occupancy.hourly_mean_occupancy(_readings(spark, tables, columns=["event_time", "paid_occupancy"])))
 
 
 def export_search_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -431,4 +431,4 @@ def occupancy_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def segment_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Segments clustered by their 24-hour occupancy profile."""
-    return modelling.segment_profile_clusters(_readings(spark, tables))
+    return modelling.segment_profile_clusters(_readings(spark, tables, columns=["source_element_key", "event_time", "paid_occupancy"]))

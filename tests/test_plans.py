@@ -7,6 +7,8 @@ import re
 import pytest
 
 import parkgrid.queries as queries
+from parkgrid.operators.cleaning import clean_readings
+from parkgrid.operators.modelling import segment_profiles
 
 AGGREGATIONS = [
     "cell_activity",
@@ -72,5 +74,17 @@ def test_feed_text_is_parsed_once_per_row(spark, tables):
 def test_only_needed_columns_are_read(spark, tables):
     plan = _plan(queries.cell_activity(spark, tables))
     schema = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
-    assert "blockface_name" not in schema and "paid_parking_rate" not in schema
-    assert "occupancy_date_time" in schema and "location" in schema
+    assert schema == "occupancy_date_time:string,paid_occupancy:string,location:string"
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_popular_cells", "rolling_three_hour_occupancy", "index_current_state"]
+)
+def test_the_table_is_scanned_once(spark, tables, name):
+    tree = _plan(getattr(queries, name)(spark, tables)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+
+
+def test_segment_profiles_scan_the_feed_once(spark, tables):
+    readings = clean_readings(spark.read.parquet(f"{tables}/meter_readings.parquet"))
+    assert _plan(segment_profiles(readings)).split("\n\n")[0].count("Scan parquet") == 1

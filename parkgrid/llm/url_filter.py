@@ -2,10 +2,11 @@
 
 Each host's paths form a tree of segments.  A segment value that only few of
 its siblings' pages share varies from page to page and becomes a wildcard.
-Sibling branches whose pages were blocked at similar rates are merged, so that
-rare templates profit from what is known of others.  A template is rejected
-when, by the pages that rules have judged, almost all of its pages are bad;
-templates with few judged pages lean towards their host's rate.
+A template is rejected when almost all of the rules that have judged pages of
+its own block them; templates with few such rules lean towards their host's
+rate.  Templates of a host that were blocked at similar rates are merged, so
+that rare ones profit from what is known of others.  Where no rule has judged
+a page of a template, nothing speaks against it.
 """
 
 from __future__ import annotations
@@ -59,34 +60,35 @@ def path_templates(urls: DataFrame, depth: int = 3, least_share: float = 0.02, l
 
 
 def template_purity(urls: DataFrame, weight: float = 10.0, similar: float = 0.1) -> DataFrame:
-    """The smoothed share of bad pages of each host's templates.
-
-    ``urls`` has ``host``, ``template`` and ``bad`` (null: not judged).
-    Templates of one host whose shares differ by less than ``similar`` from
-    the next are merged.  ``weight`` is the number of pages that the host's
-    own share counts for, and likewise all hosts' share for a host.
+    """The smoothed share of blocking rules of each host's templates.
+
+    ``urls`` has ``host``, ``template``, ``rule`` and ``bad`` (null: not
+    judged).  Templates without a judged page have no row.  Pages under one
+    rule say nothing new, so that each rule counts once, however many pages it
+    has.  Templates of one host whose shares differ by less than ``similar``
+    from the next are merged.  ``weight`` is the number of rules that the
+    host's own share counts for, and likewise an even chance for a host.
     """
-    counts = urls.groupBy("host", "template").agg(F.count("bad").alias("judged"), F.sum(F.coalesce(F.col("bad").cast("int"), F.lit(0))).alias("bad"))
-    overall = counts.agg(F.sum("bad"), F.sum("judged")).first()
-    prior = (overall[0] or 0) / (overall[1] or 1)
-    host = Window.partitionBy("host")
-    host_share = (F.sum("bad").over(host) + weight * prior) / (F.sum("judged").over(host) + weight)
-    counts = counts.withColumn("host_share", host_share)
-    counts = counts.withColumn("share", (F.col("bad") + F.col("host_share")) / (F.col("judged") + 1))
-    by_share = host.orderBy("share", "template")
+    rulings = urls.where("bad is not null").groupBy("host", "template", "rule").agg(F.max("bad").alias("bad"))
+    tally = (F.count_distinct("rule").alias("judged"), F.count_distinct(F.when(F.col("bad"), F.col("rule"))).alias("blocking"))
+    hosts = rulings.groupBy("host").agg(*tally).select("host", ((F.col("blocking") + weight / 2) / (F.col("judged") + weight)).alias("host_share"))
+    shares = rulings.groupBy("host", "template").agg(*tally).join(hosts, "host")
+    shares = shares.withColumn("share", (F.col("blocking") + F.col("host_share")) / (F.col("judged") + 1))
+    by_share = Window.partitionBy("host").orderBy("share", "template")
     apart = (F.col("share") - F.lag("share").over(by_share) >= similar).cast("int")
-    counts = counts.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("branch", F.sum("apart").over(by_share))
-    branch = Window.partitionBy("host", "branch")
-    purity = (F.sum("bad").over(branch) + weight * F.col("host_share")) / (F.sum("judged").over(branch) + weight)
-    return counts.select("host", "template", purity.alias("bad_share"))
+    shares = shares.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("branch", F.sum("apart").over(by_share))
+    branches = shares.select("host", "template", "branch", "host_share")
+    purity = (F.col("blocking") + weight * F.col("host_share")) / (F.col("judged") + weight)
+    merged = rulings.join(branches, ["host", "template"]).groupBy("host", "branch", "host_share").agg(*tally).select("host", "branch", purity.alias("bad_share"))
+    return branches.join(merged, ["host", "branch"]).select("host", "template", "bad_share")
 
 
 def judge_urls(pages: DataFrame, id_column: str = "page_id", url: str = "url", rules: dict[str, str] = RULES, reject: float = 0.9) -> DataFrame:
     """Every page's host, path, rule and verdict (``allow`` or ``block``).
 
-    The longest fitting rule decides.  Without one, a page is blocked if its
-    template's smoothed share of bad pages is above ``reject``.  A null URL, or
-    one without a host, has no template and is allowed.
+    The longest fitting rule decides.  Without one, a page is blocked if rules
+    have judged other pages of its template and the smoothed share of blocking
+    ones is above ``reject``.  A null URL, or one without a host, is allowed.
     """
     host, path = host_and_path(url)
     urls = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path")).withColumn("rule", longest_rule(rules))

@@ -2,14 +2,17 @@
 
 Words are reduced to templates: a number, a unit behind a number and a name
 (a capital inside a sentence) become typed placeholders.  Windows of template
-words are joined by hash.  Windows of one question that line up in a document
-make a match if they cover enough of the question and its placeholders are
-filled consistently: the same value in the question always meets the same
-value in the document.
+words are joined by hash.  Where a document shares a window with a question,
+their words are aligned, so that an edited word costs one word.  It is a match
+if enough of the question's words are there and its placeholders are filled
+consistently: the same value in the question always meets the same value in the
+document.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,10 +21,8 @@ from pyspark.sql import functions as F
 from parkgrid.llm.arrays import SubstringHashes, combine_words, mix, row_tiles, text_bytes, word_spans
 from parkgrid.llm.tables import made_once
 
-#: Template words in a window.
+#: Words in a window; half as many for questions of up to two windows.
 WINDOW = 8
-#: Share of a question's windows that must line up.
-COVERED = 0.5
 #: Bytes of questions that are held in memory at a time; more are searched in further passes.
 BLOCK_BYTES = 16 << 20
 
@@ -74,64 +75,111 @@ class Templates:
         self.slots = number | unit | name
         self.codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], self.values)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, first word and row of every window of which at least half are plain words."""
-        hashes, rows = combine_words(self.codes, self.firsts, WINDOW, short=False)
-        starts_before = np.concatenate(([0], np.cumsum(np.maximum(np.diff(self.firsts) - WINDOW + 1, 0))))
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first word and row of every window of ``length`` words of which at least half are plain words."""
+        hashes, rows = combine_words(self.codes, self.firsts, length, short=False)
+        starts_before = np.concatenate(([0], np.cumsum(np.maximum(np.diff(self.firsts) - length + 1, 0))))
         at = np.arange(len(rows)) - starts_before[rows] + self.firsts[rows]
         filled = np.concatenate(([0], np.cumsum(self.slots)))
-        plain = filled[at + WINDOW] - filled[at] <= WINDOW // 2
+        plain = filled[at + length] - filled[at] <= length // 2
         return hashes[plain], at[plain], rows[plain]
 
 
-class Questions:
-    """Benchmark questions, indexed by the hashes of their template windows."""
+class _Index:
+    """Windows of questions by their hashes."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array):
-        self.ids = ids
-        data, bounds = text_bytes(texts)
-        self.words = Templates(data, bounds)
-        hashes, at, rows = self.words.windows()
+    def __init__(self, hashes: np.ndarray, at: np.ndarray, rows: np.ndarray):
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at, self.rows = hashes[order], at[order], rows[order]
-        self.windows = np.bincount(rows, minlength=len(ids))
         # Most windows of a document are turned away by one look at this table.
         self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[(self.hashes & np.uint64(len(self.maybe) - 1)).astype(np.int64)] = True
+        self.maybe[self._low_bits(self.hashes)] = True
+
+    def _low_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self.maybe) - 1)).astype(np.int64)
+
+    def places(self, hashes: np.ndarray, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Row, question and distance between their words, for each window that both have."""
+        some = self.maybe[self._low_bits(hashes)]
+        hashes, at, rows = hashes[some], at[some], rows[some]
+        low = np.searchsorted(self.hashes, hashes)
+        counts = np.searchsorted(self.hashes, hashes, "right") - low
+        which = np.repeat(np.arange(len(hashes)), counts)
+        posting = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
+        return np.stack([rows[which], self.rows[posting], at[which] - self.at[posting]])
+
+
+def _aligned(asked: list[int], given: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words in both lists, around their longest common run.
+
+    The next run on either side belongs to it if it is at least as long as the gap.
+    """
+    runs = SequenceMatcher(None, given, asked, autojunk=False).get_matching_blocks()[:-1]
+    if not runs:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    first = last = max(range(len(runs)), key=lambda k: runs[k].size)
+    gap = lambda k: max(runs[k + 1].a - runs[k].a, runs[k + 1].b - runs[k].b) - runs[k].size
+    while first and runs[first - 1].size >= gap(first - 1):
+        first -= 1
+    while last + 1 < len(runs) and runs[last + 1].size >= gap(last):
+        last += 1
+    kept = runs[first : last + 1]
+    return np.concatenate([np.arange(r.b, r.b + r.size) for r in kept]), np.concatenate([np.arange(r.a, r.a + r.size) for r in kept])
+
+
+class Questions:
+    """Benchmark questions, indexed by the hashes of their windows."""
+
+    def __init__(self, ids: pa.Array, texts: pa.Array):
+        self.ids = ids
+        self.words = Templates(*text_bytes(texts))
+        sizes = np.diff(self.words.firsts)
+        # Half of the windows of an unbroken copy cover so many words.
+        self.needed = WINDOW - 1 + (sizes - WINDOW + 2) // 2
+        # One edited word leaves a whole window on one side of it.
+        lengths = np.where(sizes > 2 * WINDOW, WINDOW, WINDOW // 2)
+        self.indexes = {}
+        for length in np.unique(lengths[sizes >= WINDOW]).tolist():
+            hashes, at, rows = self.words.windows(length)
+            chosen = (lengths[rows] == length) & (sizes[rows] >= WINDOW)
+            self.indexes[length] = _Index(hashes[chosen], at[chosen], rows[chosen])
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, bool]]:
-        """Row, question, share of its windows, and whether values were replaced, for every match."""
+        """Row, question, share of its words, and whether values were replaced, for every match."""
         data, bounds = text_bytes(texts)
         found = []
         for first, last in row_tiles(bounds):
             part = bounds[first : last + 1]
             words = Templates(data[part[0] : part[-1]], part - part[0])
-            hashes, at, rows = words.windows()
-            some = self.maybe[(hashes & np.uint64(len(self.maybe) - 1)).astype(np.int64)]
-            hashes, at, rows = hashes[some], at[some], rows[some]
-            low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
-            counts = high - low
-            which = np.repeat(np.arange(len(hashes)), counts)
-            if not len(which):
-                continue
-            posting = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
-            place = np.stack([rows[which], self.rows[posting], at[which] - self.at[posting]])
-            order = np.lexsort(place[::-1])
-            place = place[:, order]
-            new = np.flatnonzero(np.concatenate(([True], (place[:, 1:] != place[:, :-1]).any(axis=0))))
-            ends = np.append(new[1:], len(order))
-            share = (ends - new) / self.windows[place[1, new]]
-            for k in np.flatnonzero(share >= COVERED).tolist():
-                own = at[which[order[new[k] : ends[k]]]]
-                covered = np.unique(own[:, None] + np.arange(WINDOW))
-                row, question, shift = place[:, new[k]].tolist()
-                slots = covered[words.slots[covered]]
-                asked, given = self.words.values[slots - shift], words.values[slots]
-                pairs = len(set(zip(asked.tolist(), given.tolist(), strict=True)))
-                if pairs == len(np.unique(asked)) == len(np.unique(given)):
-                    found.append((first + row, question, float(share[k]), bool((asked != given).any())))
+            places = [np.empty((3, 0), np.int64)]
+            for length, index in self.indexes.items():
+                places.append(index.places(*words.windows(length)))
+            row, question, shift = np.concatenate(places, axis=1)
+            # Words that were put in or left out move the rest by a few places.
+            start = shift + self.words.firsts[question]
+            for r, q, region in np.unique(np.stack([row, question, start // WINDOW]), axis=1).T.tolist():
+                match = self._compare(words, r, q, region * WINDOW)
+                if match:
+                    found.append((first + r, q, *match))
         return found
 
+    def _compare(self, words: Templates, row: int, question: int, start: int) -> tuple[float, bool] | None:
+        """How much of a question stands near the word ``start``, and whether values were replaced."""
+        own = slice(self.words.firsts[question], self.words.firsts[question + 1])
+        size = int(own.stop - own.start)
+        near = slice(max(start - WINDOW, words.firsts[row]), min(start + size + 2 * WINDOW, words.firsts[row + 1]))
+        asked, given = self.words.values[own], words.values[near]
+        # A question's first word can look like a name inside a document's sentence.
+        plain = np.isin(given, asked[~self.words.slots[own]])
+        here, there = _aligned(self.words.codes[own].tolist(), np.where(plain, given, words.codes[near]).tolist())
+        if len(here) < self.needed[question]:
+            return None
+        slots = self.words.slots[own][here]
+        before, after = asked[here][slots], given[there][slots]
+        if not len(set(zip(before.tolist(), after.tolist(), strict=True))) == len(np.unique(before)) == len(np.unique(after)):
+            return None
+        return len(here) / size, bool((before != after).any())
+
 
 def _question_blocks(benchmark: DataFrame, id_column: str, text: str):
     """The questions in blocks of about ``BLOCK_BYTES``, each sent to every executor in turn."""
@@ -152,7 +200,7 @@ def find_leaks(
     """One row for each benchmark question found in a document.
 
     Returns the document's and the question's id, ``covered`` (the largest
-    share of the question's windows that line up) and ``reworded`` (whether
+    share of the question's words that line up) and ``reworded`` (whether
     numbers, units or names were replaced).  Null texts contain nothing, and a
     question of fewer than ``WINDOW`` words is too short to be told from
     ordinary text.  A repeated document or question gives repeated rows.

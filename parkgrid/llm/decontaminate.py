@@ -6,7 +6,8 @@ words are joined by hash.  Where a document shares a window with a question,
 their words are aligned, so that an edited word costs one word.  It is a match
 if enough of the question's words are there and its placeholders are filled
 consistently: the same value in the question always meets the same value in the
-document.
+document.  Questions that are short or mostly placeholders are compared by their
+exact words instead.
 """
 
 from __future__ import annotations
@@ -75,14 +76,16 @@ class Templates:
         self.slots = number | unit | name
         self.codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], self.values)
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, first word and row of every window of ``length`` words of which at least half are plain words."""
-        hashes, rows = combine_words(self.codes, self.firsts, length, short=False)
+    def windows(self, length: int, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, first word and row of every window of ``length`` words, and whether at least half are plain words.
+
+        With ``exact``, the hashes are those of the words themselves.
+        """
+        hashes, rows = combine_words(self.values if exact else self.codes, self.firsts, length, short=False)
         starts_before = np.concatenate(([0], np.cumsum(np.maximum(np.diff(self.firsts) - length + 1, 0))))
         at = np.arange(len(rows)) - starts_before[rows] + self.firsts[rows]
         filled = np.concatenate(([0], np.cumsum(self.slots)))
-        plain = filled[at + length] - filled[at] <= length // 2
-        return hashes[plain], at[plain], rows[plain]
+        return hashes, at, rows, filled[at + length] - filled[at] <= length // 2
 
 
 class _Index:
@@ -134,15 +137,20 @@ class Questions:
         self.ids = ids
         self.words = Templates(*text_bytes(texts))
         sizes = np.diff(self.words.firsts)
+        _, _, rows, plain = self.words.windows(WINDOW, False)
+        # Too short, or too full of placeholders, to be known by a template.
+        self.exact = np.bincount(rows[plain], minlength=len(ids)) == 0
         # Half of the windows of an unbroken copy cover so many words.
-        self.needed = WINDOW - 1 + (sizes - WINDOW + 2) // 2
+        self.needed = np.where(sizes < WINDOW, sizes, WINDOW - 1 + (sizes - WINDOW + 2) // 2)
         # One edited word leaves a whole window on one side of it.
-        lengths = np.where(sizes > 2 * WINDOW, WINDOW, WINDOW // 2)
+        lengths = np.where(sizes < WINDOW, sizes, np.where(sizes > 2 * WINDOW, WINDOW, WINDOW // 2))
         self.indexes = {}
-        for length in np.unique(lengths[sizes >= WINDOW]).tolist():
-            hashes, at, rows = self.words.windows(length)
-            chosen = (lengths[rows] == length) & (sizes[rows] >= WINDOW)
-            self.indexes[length] = _Index(hashes[chosen], at[chosen], rows[chosen])
+        for length in np.unique(lengths[sizes > 0]).tolist():
+            for exact in (False, True):
+                hashes, at, rows, plain = self.words.windows(length, exact)
+                chosen = (lengths[rows] == length) & ((self.exact[rows] | ~plain) == exact)
+                if chosen.any():
+                    self.indexes[length, exact] = _Index(hashes[chosen], at[chosen], rows[chosen])
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, bool]]:
         """Row, question, share of its words, and whether values were replaced, for every match."""
@@ -152,8 +160,9 @@ class Questions:
             part = bounds[first : last + 1]
             words = Templates(data[part[0] : part[-1]], part - part[0])
             places = [np.empty((3, 0), np.int64)]
-            for length, index in self.indexes.items():
-                places.append(index.places(*words.windows(length)))
+            for (length, exact), index in self.indexes.items():
+                hashes, at, rows, plain = words.windows(length, exact)
+                places.append(index.places(hashes, at, rows) if exact else index.places(hashes[plain], at[plain], rows[plain]))
             row, question, shift = np.concatenate(places, axis=1)
             # Words that were put in or left out move the rest by a few places.
             start = shift + self.words.firsts[question]
@@ -169,9 +178,12 @@ class Questions:
         size = int(own.stop - own.start)
         near = slice(max(start - WINDOW, words.firsts[row]), min(start + size + 2 * WINDOW, words.firsts[row + 1]))
         asked, given = self.words.values[own], words.values[near]
-        # A question's first word can look like a name inside a document's sentence.
-        plain = np.isin(given, asked[~self.words.slots[own]])
-        here, there = _aligned(self.words.codes[own].tolist(), np.where(plain, given, words.codes[near]).tolist())
+        if self.exact[question]:
+            here, there = _aligned(asked.tolist(), given.tolist())
+        else:
+            # A question's first word can look like a name inside a document's sentence.
+            plain = np.isin(given, asked[~self.words.slots[own]])
+            here, there = _aligned(self.words.codes[own].tolist(), np.where(plain, given, words.codes[near]).tolist())
         if len(here) < self.needed[question]:
             return None
         slots = self.words.slots[own][here]
@@ -201,9 +213,9 @@ def find_leaks(
 
     Returns the document's and the question's id, ``covered`` (the largest
     share of the question's words that line up) and ``reworded`` (whether
-    numbers, units or names were replaced).  Null texts contain nothing, and a
-    question of fewer than ``WINDOW`` words is too short to be told from
-    ordinary text.  A repeated document or question gives repeated rows.
+    numbers, units or names were replaced).  Null texts contain nothing.  A
+    question of fewer than ``WINDOW`` words is found wherever all its words
+    stand in a row.  A repeated document or question gives repeated rows.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("text is not null")
     kind = texts.schema["id"].dataType.simpleString()

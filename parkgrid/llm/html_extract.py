@@ -34,8 +34,10 @@ INLINE = frozenset(
 )
 # Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never text.
-RAW = frozenset("script style template noscript iframe svg math textarea select object".split())
+# Elements whose content is no markup; without an end tag they go on to the page's end.
+RAW = frozenset("script style textarea".split())
+# Elements whose content is not text, if they have an end tag.
+HIDDEN = frozenset("template noscript iframe svg math select object".split())
 # An open element of the first kind ends where one of its second kind begins.
 CLOSED_BY = {
     "p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -65,10 +67,16 @@ class Block:
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The page's blocks with text, in order; markup errors never lose text."""
+    """The page's blocks with text, in order.
+
+    Markup errors never lose text, except behind a script, style or textarea
+    element without an end, where browsers show nothing either.
+    """
     blocks: list[Block] = []
     open_: list[tuple[str, bool]] = []
     parts: list[str] = []
+    # Open hidden elements: name, number of elements around, and what there was before.
+    hidden: list[tuple[str, int, int, list[str], int, int]] = []
     linked = in_link = at = 0
 
     def end_block() -> None:
@@ -98,6 +106,15 @@ def leaf_blocks(page: str) -> list[Block]:
                 closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = closing.end() if closing else len(page)
             continue
+        if tag in HIDDEN:
+            if not found["end"]:
+                if not found["rest"].endswith("/"):
+                    hidden.append((tag, len(open_), len(blocks), parts.copy(), linked, in_link))
+            elif tag in (names := [h[0] for h in hidden]):
+                own = len(names) - 1 - names[::-1].index(tag)
+                _, depth, count, parts[:], linked, in_link = hidden[own]
+                del hidden[own:], open_[depth:], blocks[count:]
+            continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -110,8 +127,10 @@ def leaf_blocks(page: str) -> list[Block]:
             names = [name for name, _ in open_]
             if tag in names:
                 del open_[len(names) - 1 - names[::-1].index(tag) :]
+                while hidden and hidden[-1][1] > len(open_):
+                    hidden.pop()
         elif tag not in VOID:
-            while open_ and tag in CLOSED_BY.get(open_[-1][0], ()):
+            while len(open_) > (hidden[-1][1] if hidden else 0) and tag in CLOSED_BY.get(open_[-1][0], ()):
                 open_.pop()
             named = " ".join(_NAMED.findall(found["rest"])) if found["rest"] else ""
             open_.append((tag, bool(named and _ASIDE.search(named))))

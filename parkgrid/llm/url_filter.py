@@ -12,6 +12,7 @@ a page of a template, nothing speaks against it.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,23 +41,30 @@ def longest_rule(rules: dict[str, str], host: str = "host", path: str = "path")
     return out
 
 
-def path_templates(urls: DataFrame, depth: int = 3, least_share: float = 0.02, least_pages: int = 5) -> DataFrame:
-    """Add ``template``: the path's first ``depth`` segments, variable ones as ``*``.
+def path_templates(urls: DataFrame, least_share: float = 0.02, least_pages: int = 5) -> DataFrame:
+    """Add ``template``: the path's segments, variable ones as ``*``.
 
     A value stays if at least ``least_share`` of the pages below the same
-    parent have it, and at least ``least_pages``.
+    parent have it, and at least ``least_pages``.  The tree is split level by
+    level; below a branch of fewer pages no value can stay.
     """
-    urls = urls.withColumns({"segments": F.split(F.regexp_replace("path", "^/", ""), "/", -1), "template": F.lit("")})
-    for level in range(depth):
-        urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = urls.where("segment is not null").groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("pages"))
-        siblings = F.sum("pages").over(Window.partitionBy("host", "template"))
-        fixed = counts.withColumn("all", siblings).where((F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all")))
-        fixed = fixed.select("host", "template", "segment", F.lit(True).alias("fixed"))
-        urls = urls.join(fixed, ["host", "template", "segment"], "left")
-        part = F.when(F.col("fixed"), F.concat(F.lit("/"), "segment")).when(F.col("segment").isNotNull(), F.lit("/*")).otherwise(F.lit(""))
-        urls = urls.withColumn("template", F.concat("template", part)).drop("segment", "fixed")
-    return urls.drop("segments")
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/", -1)
+    rest, ended, level = urls.withColumn("template", F.lit("")), [], 0
+    while True:
+        rest = rest.withColumn("segment", F.get(segments, F.lit(level)))
+        counts = rest.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("pages"))
+        siblings = counts.groupBy("host", "template").agg(F.sum("pages").alias("all"))
+        fixed = (F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all"))
+        values = counts.join(siblings, ["host", "template"]).select("host", "template", "segment", fixed.alias("fixed"), (F.col("all") >= least_pages).alias("split"))
+        left = F.size(segments) - level
+        part = F.when(~F.col("split"), F.repeat(F.lit("/*"), left)).when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise(F.lit("/*"))
+        named = rest.join(values, ["host", "template", "segment"]).withColumns({"template": F.concat("template", part), "open": F.col("split") & (left > 1)})
+        named = stored(named.drop("segment", "fixed", "split"), "url_templates")
+        ended.append(named.where("not open").drop("open"))
+        rest = named.where("open").drop("open")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        level += 1
 
 
 def template_purity(urls: DataFrame, weight: float = 10.0, similar: float = 0.1) -> DataFrame:
@@ -96,7 +104,7 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url: str = "url", r
     for rule, verdict in rules.items():
         ruling = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruling)
     urls = urls.withColumn("ruling", ruling)
-    named = stored(path_templates(urls.withColumn("bad", F.col("ruling") == "block")), "url_templates")
+    named = path_templates(urls.withColumn("bad", F.col("ruling") == "block"))
     judged = named.join(template_purity(named.where("host <> ''")), ["host", "template"], "left")
     verdict = F.coalesce("ruling", F.when(F.col("bad_share") > reject, F.lit("block")).otherwise(F.lit("allow")))
     return judged.select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"), "template", "bad_share")

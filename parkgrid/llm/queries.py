@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkgrid.llm import bpe, decontaminate, html_extract, jaccard_join, language_model, licenses, quality_rules, repeats, sharding, url_filter
+from parkgrid.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    html_extract,
+    jaccard_join,
+    language_model,
+    lexical_search,
+    licenses,
+    mixing,
+    quality_rules,
+    repeats,
+    sharding,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +96,19 @@ def text_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probabilities of all documents under a model learned from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score_texts(_table(spark, tables, "documents"), held_out)
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mixture of all sources takes."""
+    mixed = mixing.mix_sources(_table(spark, tables, "documents"))
+    return mixed.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken")).drop("row")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that occur together far more often than by chance."""
+    return collocations.find_collocations(_table(spark, tables, "documents"))
+
+
+def question_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that rank highest for each benchmark question."""
+    return lexical_search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -14,4 +14,11 @@ into the scan and generate code for the whole stage.  Functions compose with
 unless their docstring says otherwise.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run on executors travel with the job, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,7 +30,7 @@ from parkgrid.operators import (
     spatial,
     windows,
 )
-from parkgrid.plans import documents, export, jobs
+from parkgrid.plans import documents, export, jobs, targets
 from parkgrid.settings import METER_ZONE, checkpoint_root
 from parkgrid.sources.meter_feed import read_table, sample_rows
 
@@ -352,21 +352,19 @@ def hourly_occupancy_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_search_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Bulk request lines for both indexes, also landed as bulk files with the index definitions."""
-    readings = _readings(spark, tables)
-    requests = export.export_search_index(
-        documents.cell_activity_documents(activity.cell_activity(readings)),
-        documents.hourly_occupancy_documents(occupancy.hourly_mean_occupancy(readings)),
-    )
-    folder = run_folder(spark, "export_search_index")
-    requests.write.parquet(f"{folder}/requests")
-    landed = spark.read.parquet(f"{folder}/requests")
-    export.write_bulk_files(spark, landed, f"{folder}/export")
-    return landed
+    """Bulk request lines for both indexes, landed as bulk files and sent in bounded batches (as a rehearsal)."""
+    target = targets.Target(spark, run_folder(spark, "export_search_index"))
+    readings = _readings(spark, tables, columns=["event_time", "paid_occupancy", "latitude", "longitude"])
+    sums = target.add("sums", jobs.document_sums(readings))
+    requests = target.add("requests", export.bulk_requests(jobs.changed_by_sums(sums)))
+    export.write_bulk_files(spark, requests, f"{target.path}/export")
+    jobs.send_requests(target, requests)
+    target.finish()
+    return requests
 
 
 def parking_occupancy_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole batch job: land readings once, both document sets, bulk files."""
+    """The whole batch job: clean once, compute both document sets, deliver them (as a rehearsal)."""
     return jobs.parking_occupancy_job(spark, _raw(spark, tables), run_folder(spark, "parking_occupancy_job"))
 
 
@@ -375,6 +373,18 @@ def feed_files_to_index(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.feed_files_to_index(spark, _lines(spark, tables), run_folder(spark, "feed_files_to_index"))
 
 
+def daily_index_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Both indexes brought up to date load by load, with the date on which each document last changed."""
+    return jobs.daily_index_refresh(spark, _lines(spark, tables), run_folder(spark, "daily_index_refresh"))
+
+
+def sync_search_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Every change that makes the indexes hold exactly what the feed gives, delivered (as a rehearsal)."""
+    folder = run_folder(spark, "sync_search_index")
+    wanted = jobs.parking_occupancy_job(spark, _raw(spark, tables), f"{folder}/wanted")
+    return jobs.sync_search_index(spark, index_log.index_current_state(_log(spark, tables)), wanted, f"{folder}/sync")
+
+
 def land_clean_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Clean readings landed as a table partitioned by local date."""
     return jobs.land_clean_readings(spark, _raw(spark, tables), run_folder(spark, "land_clean_readings"))
@@ -408,10 +418,9 @@ def index_current_state(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_index_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The index after the merge; only new and changed documents are written as bulk files."""
     folder = run_folder(spark, "upsert_index_documents")
-    current = index_log.index_current_state(_log(spark, tables))
-    readings = jobs.land_clean_readings(spark, _raw(spark, tables), f"{folder}/readings")
-    jobs.occupancy_documents(readings).write.parquet(f"{folder}/documents")
-    fresh = spark.read.parquet(f"{folder}/documents")
+    index_log.index_current_state(_log(spark, tables)).write.parquet(f"{folder}/current")
+    current = spark.read.parquet(f"{folder}/current")
+    fresh = jobs.parking_occupancy_job(spark, _raw(spark, tables), f"{folder}/fresh")
     changed = index_log.changed_documents(current, fresh)
     export.write_bulk_files(spark, export.bulk_requests(changed), f"{folder}/changes")
     return index_log.upsert_index_documents(current, fresh)

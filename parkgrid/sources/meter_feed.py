@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Compression suffixes Spark's text reader decodes by extension.
@@ -62,36 +62,29 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Give each line of a text scan its 1-based line number within its file.
 
     ``lines`` is a (batch) text scan with ``value`` and ``file_metadata()``.
-    Numbering never reads a file in one task: lines are numbered within each
-    input split by scan position, and each split is offset by the line count
+    Numbering never reads a file in one task and moves no line: a line's place
+    follows from its scan position within its input split and the line counts
     of the splits before it in the same file.
     """
+    # A split's lines have consecutive positions, so its smallest one gives each line's place.
     positioned = lines.withColumn("position", F.monotonically_increasing_id())
-    in_split = Window.partitionBy("file_path", "block_start").orderBy("position")
-    numbered = positioned.withColumn("line_in_split", F.row_number().over(in_split))
-    split_sizes = numbered.groupBy("file_path", "block_start").agg(
-        F.max("line_in_split").alias("split_lines")
-    )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = split_sizes.select(
-        "file_path",
-        "block_start",
-        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
-    )
-    root = re.escape(_folder_path(folder))
-    relative = F.regexp_replace(
-        F.regexp_replace(F.col("file_path"), rf"^.*?{root}/", ""), _COMPRESSED_SUFFIX, ""
-    )
-    return numbered.join(offsets, ["file_path", "block_start"]).select(
-        relative.alias("file_name"),
-        (F.col("lines_before") + F.col("line_in_split")).cast("bigint").alias("line_number"),
+    splits = positioned.groupBy("file_path", "block_start").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("split_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("split_lines").over(earlier), F.lit(0))
+    offsets = splits.select("file_path", "block_start", (before + 1 - F.col("first")).alias("offset"))
+    return positioned.join(offsets, ["file_path", "block_start"]).select(
+        relative_name(F.col("file_path"), folder).alias("file_name"),
+        (F.col("position") + F.col("offset")).cast("bigint").alias("line_number"),
         "modified_at",
         "value",
     )
 
 
+def relative_name(file_path: Column, folder: str) -> Column:
+    """A scanned file's path below ``folder``, without a compression suffix."""
+    return F.regexp_replace(F.regexp_replace(file_path, rf"^.*?{re.escape(_folder_path(folder))}/", ""), _COMPRESSED_SUFFIX, "")
+
+
 def _folder_path(folder: str) -> str:
     # Path part of the folder as it appears inside qualified file URIs.
     path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*", "", folder)

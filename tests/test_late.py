@@ -1,6 +1,13 @@
 import datetime as dt
+import os
+import tempfile
 
-from parkgrid.streaming.late import late_readings
+import pytest
+from pyspark.sql import functions as F
+
+from parkgrid.streaming import windowed
+from parkgrid.streaming.late import late_readings, start_late_reading_report
+from tests.feed_rows import FEED_SCHEMA, feed_row
 
 SCHEMA = "source_element_key bigint, event_time timestamp, paid_occupancy int, arrival_time timestamp"
 
@@ -19,7 +26,7 @@ def test_windows_closed_before_the_batch_are_reported(spark):
     ]
     readings = spark.createDataFrame(rows, SCHEMA)
     mark = _ms(dt.datetime(2019, 11, 4, 8, 16))
-    got = late_readings(readings, mark, mark, "UTC", 10 * 60 * 1000).collect()
+    got = late_readings(readings, mark, mark).collect()
     cells = {r.event_time.minute: r.windows_dropped for r in got if r.stream == "cell_activity"}
     assert cells == {1: 1, 40: 3}
     assert all(r.watermark == dt.datetime(2019, 11, 4, 8, 6) for r in got)
@@ -31,7 +38,7 @@ def test_a_closed_day_drops_its_hourly_reading(spark):
     rows = [(1, dt.datetime(2019, 11, 4, 23, 0), 2, arrival), (1, dt.datetime(2019, 11, 5, 23, 55), 1, arrival)]
     readings = spark.createDataFrame(rows, SCHEMA)
     mark = _ms(dt.datetime(2019, 11, 5, 23, 59))
-    got = late_readings(readings, mark, mark, "UTC", 10 * 60 * 1000).collect()
+    got = late_readings(readings, mark, mark).collect()
     hourly = [r.event_time for r in got if r.stream == "hourly_occupancy"]
     assert hourly == [dt.datetime(2019, 11, 4, 23, 0)]
 
@@ -39,4 +46,28 @@ def test_a_closed_day_drops_its_hourly_reading(spark):
 def test_nothing_is_late_before_the_first_batch_completes(spark):
     rows = [(1, dt.datetime(2019, 11, 4, 8, 1), 2, dt.datetime(2019, 11, 4, 9, 0))]
     readings = spark.createDataFrame(rows, SCHEMA)
-    assert late_readings(readings, None, None, "UTC", 10 * 60 * 1000).count() == 0
+    assert late_readings(readings, None, None).count() == 0
+
+
+@pytest.mark.parametrize("hours", [["08:00", "09:00", "08:01"], ["08:00", "09:00", "10:00", "08:01"]])
+@pytest.mark.parametrize("pause", [False, True])
+def test_the_report_lists_what_the_stream_really_lost(spark, hours, pause):
+    # Made-up readings, one a micro-batch; with a pause the stream ends and restarts before the last.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in [hours[:-1], hours[-1:]] if pause else [hours]:
+        for time in part:
+            row = feed_row(f"11/04/2019 {time}:00 AM", "3", "POINT (-122.3402 47.6093)")
+            written = f"{folder}/feed/{hours.index(time)}"
+            spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.parquet(written)
+            for name in os.listdir(written):
+                os.utime(f"{written}/{name}", (1_600_000_000 + hours.index(time),) * 2)
+        raw = windowed.read_feed_stream(spark, f"{folder}/feed", spark.createDataFrame([], FEED_SCHEMA).schema, 1)
+        windows = windowed.start_append(windowed.cell_window_stream(raw), f"{folder}/cells", f"{folder}/cells_checkpoint")
+        report = start_late_reading_report(raw, f"{folder}/late", f"{folder}/marks", f"{folder}/late_checkpoint")
+        windows.awaitTermination()
+        report.awaitTermination()
+    counted = spark.read.parquet(f"{folder}/cells").agg(F.sum("reading_count")).first()[0]
+    lost = spark.read.parquet(f"{folder}/late").where("stream = 'cell_activity'").agg(F.coalesce(F.sum("windows_dropped"), F.lit(0))).first()[0]
+    # Every reading is in three windows; those of the latest one are still open.
+    assert counted + lost == 3 * (len(hours) - 1)
+    assert lost == (3 if pause or len(hours) == 4 else 0)

@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 
 from parkgrid.operators import (
     activity,
+    adaptive_cells,
     cleaning,
+    demand_lags,
+    faults,
     feed_lines,
     index_log,
     modelling,
     occupancy,
+    peaks,
     ranking,
     segments,
     sessions,
     spatial,
+    terms,
     windows,
 )
-from parkgrid.plans import documents, export, jobs, targets
+from parkgrid.plans import area_summaries, documents, export, jobs, targets
 from parkgrid.settings import METER_ZONE, checkpoint_root
 from parkgrid.sources.meter_feed import read_table, sample_rows
 
@@ -431,6 +436,44 @@ def reindex_legacy_documents(spark: SparkSession, tables: str) -> DataFrame:
     return index_log.reindex_legacy_documents(index_log.index_current_state(_log(spark, tables)))
 
 
+# -- segments and areas through time -----------------------------------------
+
+def segment_terms_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each segment's capacity and rate through time, with how full it was under each."""
+    return terms.segment_terms_history(_readings(spark, tables, keep=["paid_parking_rate"]))
+
+
+def meter_fault_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Meters that fell silent or got stuck on one value, judged by what is usual for them."""
+    path = f"{run_folder(spark, 'meter_fault_report')}/readings"
+    _readings(spark, tables, columns=["source_element_key", "event_time", "paid_occupancy"]).write.parquet(path)
+    return faults.meter_fault_report(spark.read.parquet(path))
+
+
+def peak_full_segments_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """When each area had the most street segments full at the same moment, and how many."""
+    readings = _readings(spark, tables, columns=["source_element_key", "event_time", "paid_occupancy", "space_count"])
+    return peaks.peak_full_segments(readings, segments.segment_directory(_raw(spark, tables)))
+
+
+def adaptive_map_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Map cells that are small where readings are dense and large elsewhere."""
+    return adaptive_cells.adaptive_map_cells(_readings(spark, tables, columns=["latitude", "longitude"]))
+
+
+def area_demand_lags(spark: SparkSession, tables: str) -> DataFrame:
+    """Areas whose demand rises and falls together, or one some hours after the other."""
+    return demand_lags.area_demand_lags(area_hourly_occupancy_ratio(spark, tables))
+
+
+def area_summary_for_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings, segments and typical occupancy per area, answered from stored daily summaries."""
+    path = f"{run_folder(spark, 'area_summary_for_dates')}/summaries"
+    readings = _readings(spark, tables, keep=["paid_parking_area"], columns=["source_element_key", "event_time", "paid_occupancy"])
+    area_summaries.write_daily_summaries(readings, path)
+    return area_summaries.area_summary_for_dates(spark, path)
+
+
 # -- models -----------------------------------------------------------------
 
 def occupancy_forecast(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,7 +23,7 @@ from parkgrid.llm.tables import stored
 
 LONGEST = 5
 #: Bytes of text whose phrases are counted together before they leave a task.
-TILE = 4 << 20
+TILE = 1 << 20
 #: Bits of the filter that the second pass reads; its size never grows with the corpus.
 FILTER_BITS = 26
 #: Bytes of text behind one summary; it then needs 100 MB or so at 100 occurrences.
@@ -113,7 +113,7 @@ class Summary:
 
     def merge(self) -> None:
         keys = np.concatenate([self.keys, *[k for k, _ in self.held]])
-        counts = np.concatenate([self.counts, *[c for _, c in self.held]])
+        counts = np.concatenate([self.counts, *[c for _, c in self.held]], dtype=np.int64)
         self.held, self.waiting = [], 0
         if not len(keys):
             return
@@ -169,18 +169,19 @@ def _survivors(texts: DataFrame, min_count: int, longest: int, filter_bits: int,
     def merge(batches):
         slot, mass, summary = None, 0, None
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["slot"] != slot:
+            once, more, counts = (batch.column(c) for c in ("once", "more", "counts"))
+            for row, (at, size) in enumerate(zip(batch.column("slot").to_pylist(), batch.column("mass").to_pylist(), strict=True)):
+                if at != slot:
                     if summary:
                         yield pa.RecordBatch.from_pylist([bits(slot, summary)])
-                    slot, mass, summary = row["slot"], 0, None
-                if row["mass"] is not None:
-                    mass += row["mass"]
+                    slot, mass, summary = at, 0, None
+                if size is not None:
+                    mass += size
                     continue
                 summary = summary or Summary(mass // min_count + 1)
-                once = np.frombuffer(row["once"], np.uint32)
-                summary.add(once, np.ones(len(once), np.int64))
-                summary.add(np.frombuffer(row["more"], np.uint32), np.frombuffer(row["counts"], np.uint32).astype(np.int64))
+                keys = np.frombuffer(once[row].as_buffer(), np.uint32)
+                summary.add(keys, np.ones(len(keys), np.uint32))
+                summary.add(np.frombuffer(more[row].as_buffer(), np.uint32), np.frombuffer(counts[row].as_buffer(), np.uint32))
         if summary:
             yield pa.RecordBatch.from_pylist([bits(slot, summary)])
 

@@ -3,9 +3,10 @@
 Two texts are linked when the sets of their five-word shingles have a Jaccard
 similarity of 0.8 or more.  Every set chooses one shingle in each of several
 runs, the one with the run's smallest hash, so that similar sets often choose
-the same.  Sets that chose the same shingle share a bucket; a large bucket is
-split again by what its members chose in later runs, unless they are alike
-anyway.  Small buckets are compared exactly.
+the same.  Sets that chose the same shingle share a bucket.  A large bucket is
+first divided by the sets' sizes, since similar sets can't differ much in size,
+and then split again by what its members chose in later runs, unless they are
+alike anyway.  Small buckets are compared exactly.
 
 Texts that are equal are one member, so a thousand copies cost as much as one.
 Buckets too large for one task, groups of many different but similar texts,
@@ -15,6 +16,7 @@ and one link for each member leave a task, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,27 +79,32 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumn("content", F.unhex(F.md5("text")))
 
+    # Sets that are alike differ by one band of sizes at most; a little more than the least step allows for rounding.
+    step = math.log(1.01 / similarity)
+
     def choose(batches):
         for batch in batches:
-            chosen = [
-                _choices(hashes, rows, last - first, runs)
-                for first, last, hashes, rows in _tile_shingles(batch.column("text"), words)
-            ]
+            chosen, bands = [], []
+            for first, last, hashes, rows in _tile_shingles(batch.column("text"), words):
+                chosen.append(_choices(hashes, rows, last - first, runs))
+                cuts = np.searchsorted(rows, np.arange(last - first + 1))
+                sizes = [len(np.unique(hashes[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                bands.append(np.floor(np.log(np.maximum(sizes, 1)) / step).astype(np.int32))
             if chosen:
                 chosen = np.concatenate(chosen)
                 values = pa.array(chosen.ravel().view(np.int64))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, values.__len__() + 1, runs, np.int32)), values)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("content"), lists, pa.array(chosen.any(axis=1))],
-                    ["id", "content", "choices", "has_words"],
+                    [batch.column("id"), batch.column("content"), lists, pa.array(np.concatenate(bands)), pa.array(chosen.any(axis=1))],
+                    ["id", "content", "choices", "band", "has_words"],
                 )
 
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(choose, f"id {id_type}, content binary, choices array<bigint>, has_words boolean"), "shingle_choices")
+    rows = stored(texts.mapInArrow(choose, f"id {id_type}, content binary, choices array<bigint>, band int, has_words boolean"), "shingle_choices")
     members = (
         rows.where("has_words")
         .groupBy("content")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("choices").alias("choices"))
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("choices").alias("choices"), F.first("band").alias("band"))
     )
     members = stored(members, "distinct_texts")
     leaves = _buckets(members, runs, small_bucket)
@@ -126,10 +133,13 @@ def _buckets(members: DataFrame, runs: int, small: int) -> DataFrame:
     """Bucket memberships: ``leaf``, ``path``, the member, and the blocks it is cut into.
 
     ``path`` lists the runs whose choices the bucket's members share.  A pair
-    of texts belongs to the one bucket whose path is its first shared runs.
+    of texts belongs to the one bucket whose path is its first shared runs.  Of a
+    bucket divided by size, part n holds the bands n and n - 1, and the pairs whose
+    larger text is of band n; ``part`` is -1 where a bucket is whole.
     """
-    node = members.select("content", "id", "copies", "choices", F.posexplode("choices").alias("run", "key"))
-    nodes = node.select("content", "id", "copies", "choices", F.array("run").alias("path"), F.xxhash64("run", "key").alias("leaf"))
+    member = ["content", "id", "copies", "choices", "band"]
+    node = members.select(*member, F.posexplode("choices").alias("run", "key"))
+    nodes = node.select(*member, F.lit(-1).alias("part"), F.array("run").alias("path"), F.xxhash64("run", "key").alias("leaf"))
     leaves = []
     while True:
         sizes = nodes.groupBy("leaf").agg(
@@ -137,8 +147,9 @@ def _buckets(members: DataFrame, runs: int, small: int) -> DataFrame:
             F.min("path").alias("path"),
             F.sum(F.shiftright(F.xxhash64("content"), 12)).alias("members"),
             F.min_by("choices", "content").alias("pivot"),
+            F.max(F.when((F.col("part") < 0) | (F.col("part") == F.col("band")), 1).otherwise(0)).alias("has_pairs"),
         )
-        sizes = sizes.where("size > 1")
+        sizes = sizes.where("size > 1 and has_pairs = 1")
         # Of buckets with the same members the one with the first path finds all their pairs.
         first = sizes.groupBy("size", "members").agg(F.min_by(F.struct("leaf", "pivot"), F.struct("path", "leaf")).alias("b"))
         kept = nodes.join(first.select("size", F.col("b.leaf").alias("leaf"), F.col("b.pivot").alias("pivot")), "leaf")
@@ -147,17 +158,22 @@ def _buckets(members: DataFrame, runs: int, small: int) -> DataFrame:
         large = kept.where(F.col("size") > small)
         if large.isEmpty():
             break
+        parts = F.explode(F.array(F.col("band"), F.col("band") + 1))
+        by_size = large.where("part < 0").select(*member, "path", "leaf", parts.alias("part"))
+        by_size = by_size.select(*member, "part", "path", F.xxhash64("leaf", F.lit("size"), "part").alias("leaf"))
+
+        large = large.where("part >= 0")
         alike = F.size(F.filter(F.zip_with("choices", "pivot", lambda a, b: a == b), lambda same: same)) / runs
         dense = large.groupBy("leaf").agg((F.avg(alike) >= 0.4).alias("dense"))
         large = large.join(dense, "leaf")
         done = F.col("dense") | (F.size("path") >= 4)
         leaves.append(large.where(done).drop("pivot", "dense").withColumn("blocks", F.ceil(F.col("size") / small).cast("int")))
-        after = large.where(~done).select(
-            "content", "id", "copies", "choices", F.col("path").alias("before"), F.col("leaf").alias("parent"), F.posexplode("choices").alias("run", "key")
-        )
-        nodes = after.where(F.col("run") > F.element_at("before", -1)).select(
-            "content", "id", "copies", "choices", F.concat("before", F.array("run")).alias("path"), F.xxhash64("parent", "run", "key").alias("leaf")
-        )
+        last = F.element_at("path", -1)
+        later = F.posexplode(F.slice("choices", last + 2, F.lit(runs))).alias("after", "key")
+        after = large.where(~done).select(*member, "part", F.col("path").alias("before"), F.col("leaf").alias("parent"), later)
+        run = F.element_at("before", -1) + 1 + F.col("after")
+        split = after.select(*member, "part", F.concat("before", F.array(run)).alias("path"), F.xxhash64("parent", run, "key").alias("leaf"))
+        nodes = by_size.unionByName(split)
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
@@ -165,7 +181,7 @@ def _buckets(members: DataFrame, runs: int, small: int) -> DataFrame:
     own = F.pmod(F.xxhash64("content"), F.col("blocks"))
     out = out.withColumn("block", own).withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return out.select(
-        "content", "id", "copies", "choices", "path", "block",
+        *member, "part", "path", "block",
         F.xxhash64("leaf", F.least("block", "other_block"), F.greatest("block", "other_block")).alias("leaf"),
         (F.col("block") == F.col("other_block")).alias("within"),
     )
@@ -173,7 +189,7 @@ def _buckets(members: DataFrame, runs: int, small: int) -> DataFrame:
 
 def _compare(leaves: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """For each bucket's members the number of rows they are linked to there and one text that leads to the rest."""
-    at = F.struct("leaf", "path", "block", "within", "choices", "copies")
+    at = F.struct("leaf", "path", "block", "within", "choices", "copies", "band", "part")
     wanted = leaves.groupBy("content", "id").agg(F.collect_list(at).alias("buckets"))
     chosen = texts.alias("t").join(
         wanted.alias("w"), (F.col("t.content") == F.col("w.content")) & F.col("t.id").eqNullSafe(F.col("w.id"))
@@ -217,6 +233,10 @@ def _linked(group: pa.Table, similarity: float) -> pa.RecordBatch | None:
     for run in range(path[-1]):
         if run not in path:
             fits &= choices[:, run][:, None] != choices[:, run][None, :]
+    part = group.column("part")[0].as_py()
+    if part >= 0:
+        band = group.column("band").to_numpy()
+        fits &= np.maximum.outer(band, band) == part
     block, within = group.column("block").to_numpy(), group.column("within").to_numpy()
     if not within.all():
         fits &= block[:, None] != block[None, :]

@@ -14,7 +14,7 @@ bytes of a character whose end has not arrived yet.
 from __future__ import annotations
 
 import base64
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,8 +23,6 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkgrid.llm.tables import made_once
-
 #: How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,19 +43,38 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
         self.ranks, self.max_states = ranks, max_states
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.edges: tuple[dict, dict] = {}, {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
+        self._grow_tree()
         self._clear()
 
+    def _grow_tree(self) -> None:
+        """A tree of all tokens: ``steps`` leads from a node and a byte to the next node.
+
+        ``ends`` has the token that a node completes, or -1; ``inner`` tells whether longer tokens go on from it.
+        """
+        self.steps: dict[int, int] = {}
+        self.ends, self.inner = array("i", [-1]), bytearray(1)
+        nodes = {b"": 0}
+        for token in sorted(self.ranks):
+            for n in range(1, len(token) + 1):
+                part = token[:n]
+                if part not in nodes:
+                    above = nodes[part[:-1]]
+                    self.steps[above << 8 | part[-1]] = nodes[part] = len(self.ends)
+                    self.inner[above] = 1
+                    self.inner.append(0)
+                    self.ends.append(-1)
+            self.ends[nodes[token]] = self.ranks[token]
+
     def _clear(self) -> None:
         self.states: dict[tuple, int] = {}
         self.guesses: list[tuple] = []
         self.arcs: dict[int, tuple[int, bytes]] = {}
         self.finals: list[bytes] = []
-        self._state(((-1, b"", ()),))
+        self._state(((-1, 0, ()),))
 
     def _last_merge(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes ``token``."""
@@ -103,32 +120,38 @@ class MergeTransducer:
             number = self.states[guesses] = len(self.guesses) << 8
             self.guesses.append(guesses)
             # Exactly one guess ends a token here: the encoding if the piece ends.
-            ended = next((out for _, part, out in guesses if not part), ())
+            ended = next((out for _, node, out in guesses if not node), ())
             self.finals.append(b"".join([self.packed[token] for token in ended]))
         return number
 
     def _arc(self, state: int, byte: int) -> tuple[int, bytes]:
         """The next state and the tokens that are certain once ``byte`` is read."""
-        grown, step, apart = [], bytes((byte,)), self.apart
-        for last, part, out in self.guesses[state >> 8]:
-            part += step
-            token = self.ranks.get(part)
-            if token is not None:
-                fits = last < 0 or apart.get((last, token))
+        grown, step, ends, inner, apart = [], self.steps.get, self.ends, self.inner, self.apart
+        for last, node, out in self.guesses[state >> 8]:
+            node = step(node << 8 | byte)
+            if node is None:
+                continue
+            token = ends[node]
+            if token >= 0:
+                pair = last << 32 | token
+                fits = last < 0 or apart.get(pair)
                 if fits is None:
-                    fits = apart[last, token] = self._stays_apart(last, token)
+                    fits = apart[pair] = self._stays_apart(last, token)
                 if fits:
-                    grown.append((token, b"", (*out, token)))
-            if part in self.prefixes:
-                grown.append((last, part, out))
+                    grown.append((token, 0, (*out, token)))
+            if inner[node]:
+                grown.append((last, node, out))
         first = grown[0][2]
         agreed = len(first)
         for _, _, out in grown:
+            if not agreed:
+                break
             while out[:agreed] != first[:agreed]:
                 agreed -= 1
+        sure = b""
         if agreed:
-            grown = [(last, part, out[agreed:]) for last, part, out in grown]
-        sure = b"".join([self.packed[token] for token in first[:agreed]])
+            grown = [(last, node, out[agreed:]) for last, node, out in grown]
+            sure = b"".join([self.packed[token] for token in first[:agreed]])
         arc = self.arcs[state | byte] = self._state(tuple(grown)), sure
         return arc
 
@@ -149,31 +172,32 @@ class MergeTransducer:
 class TextEncoder:
     """Encodes whole texts piece by piece.
 
-    No piece reaches from a word into the white space behind it, so a text is
-    first cut there; what each such stretch encodes to is kept for its next
-    occurrence, up to ``max_kept`` stretches.
+    What a short piece encodes to is kept for its next occurrence.  Of the
+    pieces kept, the ones not seen for the longest time go first: whenever
+    ``max_kept`` new ones have gathered, those not met since the last time are
+    dropped.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_kept: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_kept: int = 150_000):
         self.max_kept = max_kept
         self.transducer = MergeTransducer(ranks)
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pieces = regex.compile(pattern).findall
-        # Python counts four control characters as white space that the pattern does not.
-        self.stretches = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
-
-    def _stretch(self, stretch: str) -> bytes:
-        encode = self.transducer.encode_piece
-        ids = b"".join([encode(piece.encode()) for piece in self.pieces(stretch)])
-        if len(stretch) < 40:
-            self.kept[stretch] = ids
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.transducer.encode_piece(piece.encode())
+        if len(piece) < 40:
+            self.kept[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self.kept) > self.max_kept:
-            self.kept.clear()
+            self.kept, self.older = {}, self.kept
         known = self.kept.get
-        return b"".join([known(s) or self._stretch(s) for s in self.stretches(text)])
+        return b"".join([known(p) or self._piece(p) for p in self.pieces(text)])
 
 
 class Utf8Stream:
@@ -220,12 +244,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", to
     ``tokens`` is replaced; all others stay.  The vocabulary is sent to every
     executor once: its size is fixed by the tokenizer, not by the corpus.
     """
-    shared = documents.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def ids_of(texts: pd.Series) -> pd.Series:
-        encoder = made_once(shared, TextEncoder)
-        return pd.Series([encoder.encode(t) if t else b"" for t in texts], dtype=object)
+    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Each task's own, so that idle workers don't hold its tables.
+        encoder = TextEncoder(shared.value)
+        for texts in batches:
+            yield pd.Series([encoder.encode(t) if t else b"" for t in texts], dtype=object)
 
     return documents.withColumn(tokens, ids_of(F.col(text)))
 

@@ -61,7 +61,9 @@ def assign_shards(
     unsigned = F.shiftrightunsigned("draw", 1)
     nth = F.row_number().over(Window.partitionBy("source", "slice").orderBy(unsigned, "id", "text_crc32"))
     ranked = rows.withColumn("nth", nth).join(_counts_before(rows, ["source"], "slice"), ["source", "slice"])
-    placed = ranked.withColumn("place", (F.col("before") + F.col("nth") - 0.5) / F.col("total")).drop("slice", "before", "total", "nth")
+    # Sources start at different points, so that many with a row or two don't all meet in the middle.
+    shift = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 11) / F.lit(2.0**53)
+    placed = ranked.withColumn("place", (F.col("before") + F.col("nth") - shift) / F.col("total")).drop("slice", "before", "total", "nth")
 
     placed = placed.withColumn("slice", _slice(F.col("place"), slices))
     nth = F.row_number().over(Window.partitionBy("slice").orderBy("place", "draw", "id", "text_crc32"))

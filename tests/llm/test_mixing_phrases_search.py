@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from parkgrid.llm import collocations, lexical_search, mixing, queries
+from parkgrid.llm import collocations, lexical_search, mixing, queries, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, score string"
 
@@ -153,3 +153,9 @@ def test_queries_return_whole_tables(spark, data_root):
     assert queries.phrase_collocations(spark, tables).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     found = queries.question_documents(spark, tables)
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")] and not found.isEmpty()
+
+
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    made = spark.range(3000).selectExpr("id doc_id", "'t' text", "if(id < 2000, 'big', cast(id as string)) source")
+    shards = sharding.assign_shards(made, shards=10).join(made, "doc_id").where("source <> 'big'").groupBy("shard").count().toPandas()
+    assert len(shards) == 10 and shards["count"].between(60, 140).all()

@@ -51,8 +51,6 @@ CITY_GRID = Grid()
 WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 WATERMARK_DELAY = "10 minutes"
-WINDOW_SIZE_MS = 15 * 60 * 1000
-WINDOW_SLIDE_MS = 5 * 60 * 1000
 
 # Zone in which the feed's wall-clock times are read when none is given.
 DEFAULT_ZONE = "UTC"

@@ -82,8 +82,8 @@ def training_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Which pages to fetch or keep, by URL."""
-    return url_filter.judge_urls(_table(spark, tables, "pages"))
+    """Which pages to fetch or keep, by URL, given what the fetched ones hold."""
+    return url_filter.judge_urls(_table(spark, tables, "pages"), bad=url_filter.mostly_symbols("html"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

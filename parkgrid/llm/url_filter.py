@@ -2,11 +2,12 @@
 
 Each host's paths form a tree of segments.  A segment value that only few of
 its siblings' pages share varies from page to page and becomes a wildcard.
-A template is rejected when almost all of the rules that have judged pages of
-its own block them; templates with few such rules lean towards their host's
-rate.  Templates of a host that were blocked at similar rates are merged, so
-that rare ones profit from what is known of others.  Where no rule has judged
-a page of a template, nothing speaks against it.
+What is known of a template are the rules that judge its pages and, where no
+rule does, whether pages already fetched turned out bad.  A template is
+rejected when almost all of this speaks against it; templates with little
+evidence lean towards their host's rate.  Templates of a host with similar
+rates are merged, so that rare ones profit from what is known of others.  Where
+nothing is known of a template's own pages, nothing speaks against it.
 """
 
 from __future__ import annotations
@@ -67,44 +68,66 @@ def path_templates(urls: DataFrame, least_share: float = 0.02, least_pages: int
         level += 1
 
 
+def mostly_symbols(content: str, share: float = 0.2) -> Column:
+    """Whether more than ``share`` of a fetched page's words have no letter; null if it has no words.
+
+    Lists of separators, numbers and codes make such pages, running text never does.
+    """
+    text = F.regexp_replace(content, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", " ")
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    return F.when(words > 0, F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]+(?!\S)")) > share * words)
+
+
 def template_purity(urls: DataFrame, weight: float = 10.0, similar: float = 0.1) -> DataFrame:
-    """The smoothed share of blocking rules of each host's templates.
+    """The smoothed share of what speaks against each host's templates.
 
     ``urls`` has ``host``, ``template``, ``rule`` and ``bad`` (null: not
-    judged).  Templates without a judged page have no row.  Pages under one
-    rule say nothing new, so that each rule counts once, however many pages it
-    has.  Templates of one host whose shares differ by less than ``similar``
-    from the next are merged.  ``weight`` is the number of rules that the
-    host's own share counts for, and likewise an even chance for a host.
+    judged).  Pages under one rule say nothing new, so that each rule counts
+    once, however many pages it has; a page judged without a rule counts for
+    itself.  Templates without a judged page have no row.  Templates of one
+    host whose shares differ by less than ``similar`` from the next are merged.
+    ``weight`` is the number of judgements that the host's own share counts
+    for, and likewise an even chance for a host.
     """
-    rulings = urls.where("bad is not null").groupBy("host", "template", "rule").agg(F.max("bad").alias("bad"))
-    tally = (F.count_distinct("rule").alias("judged"), F.count_distinct(F.when(F.col("bad"), F.col("rule"))).alias("blocking"))
-    hosts = rulings.groupBy("host").agg(*tally).select("host", ((F.col("blocking") + weight / 2) / (F.col("judged") + weight)).alias("host_share"))
+    alone = F.col("rule").isNull()
+    rulings = urls.where("bad is not null").groupBy("host", "template", "rule").agg(
+        F.max("bad").alias("bad"), F.count_if(alone).alias("pages"), F.count_if(alone & F.col("bad")).alias("bad_pages")
+    )
+    tally = (
+        (F.count_distinct("rule") + F.sum("pages")).alias("judged"),
+        (F.count_distinct(F.when(F.col("bad"), F.col("rule"))) + F.sum("bad_pages")).alias("against"),
+    )
+    hosts = rulings.groupBy("host").agg(*tally).select("host", ((F.col("against") + weight / 2) / (F.col("judged") + weight)).alias("host_share"))
     shares = rulings.groupBy("host", "template").agg(*tally).join(hosts, "host")
-    shares = shares.withColumn("share", (F.col("blocking") + F.col("host_share")) / (F.col("judged") + 1))
+    shares = shares.withColumn("share", (F.col("against") + F.col("host_share")) / (F.col("judged") + 1))
     by_share = Window.partitionBy("host").orderBy("share", "template")
     apart = (F.col("share") - F.lag("share").over(by_share) >= similar).cast("int")
     shares = shares.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("branch", F.sum("apart").over(by_share))
     branches = shares.select("host", "template", "branch", "host_share")
-    purity = (F.col("blocking") + weight * F.col("host_share")) / (F.col("judged") + weight)
+    purity = (F.col("against") + weight * F.col("host_share")) / (F.col("judged") + weight)
     merged = rulings.join(branches, ["host", "template"]).groupBy("host", "branch", "host_share").agg(*tally).select("host", "branch", purity.alias("bad_share"))
     return branches.join(merged, ["host", "branch"]).select("host", "template", "bad_share")
 
 
-def judge_urls(pages: DataFrame, id_column: str = "page_id", url: str = "url", rules: dict[str, str] = RULES, reject: float = 0.9) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, id_column: str = "page_id", url: str = "url", rules: dict[str, str] = RULES, reject: float = 0.9, bad: Column | None = None
+) -> DataFrame:
     """Every page's host, path, rule and verdict (``allow`` or ``block``).
 
-    The longest fitting rule decides.  Without one, a page is blocked if rules
-    have judged other pages of its template and the smoothed share of blocking
-    ones is above ``reject``.  A null URL, or one without a host, is allowed.
+    The longest fitting rule decides.  Without one, a page is blocked if the
+    smoothed share of what speaks against its template is above ``reject``.
+    ``bad`` tells which pages are known to be bad (null: unknown); without it
+    only rules are evidence.  A null URL, or one without a host, is allowed.
+    Repeated pages each have a row.
     """
     host, path = host_and_path(url)
-    urls = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path")).withColumn("rule", longest_rule(rules))
+    known = F.lit(None).cast("boolean") if bad is None else bad
+    urls = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), known.alias("bad")).withColumn("rule", longest_rule(rules))
     ruling = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruling = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruling)
     urls = urls.withColumn("ruling", ruling)
-    named = path_templates(urls.withColumn("bad", F.col("ruling") == "block"))
+    named = path_templates(urls.withColumn("bad", F.coalesce(F.col("ruling") == "block", "bad")))
     judged = named.join(template_purity(named.where("host <> ''")), ["host", "template"], "left")
     verdict = F.coalesce("ruling", F.when(F.col("bad_share") > reject, F.lit("block")).otherwise(F.lit("allow")))
     return judged.select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"), "template", "bad_share")

@@ -9,7 +9,8 @@ decoding finds the best labelling of the whole page.
 The field is trained on a bounded sample of pages that label themselves: what
 stands in an ``article`` or ``main`` element, outside its asides, is main text.
 In half of the training pages these two tags are hidden, so that pages without
-them are understood as well.
+them are understood as well.  Training starts from general weights and is drawn
+back to them, so that they decide where the sample teaches nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +28,18 @@ from parkgrid.llm.tables import made_once
 
 #: Pages on which the field is trained, at most: those with the smallest hashes.
 TRAINING_PAGES = 200
+#: Longer pages, in characters, are not used for training, and of each page only so many first blocks.
+TRAINING_LENGTH = 50_000
+TRAINING_BLOCKS = 400
+
+#: What speaks for main text before anything is learned, by feature.
+GENERAL_WEIGHTS = {
+    "in aside": -8.0, "in article": 4.0, "copyright": -4.0, "sentence": 1.5, "links 1": -1.0, "links 2": -3.0, "links 3": -4.0,
+    "tag h1": 2.0, "tag h2": 1.0, "tag h3": 1.0, "tag p": 1.5, "tag blockquote": 1.0, "tag pre": 1.0, "tag li": -0.5, "tag title": -8.0,
+    "size 1": -1.0, "size 2": -1.0, "size 3": -0.5, "size 6": 0.5, "size 7": 1.0, "size 8": 1.5, "size 9": 2.0,
+}
+#: The same for two neighbours with equal labels, against different ones.
+GENERAL_STEP = 0.5
 
 # Tags that never end a block.
 INLINE = frozenset(
@@ -189,15 +202,19 @@ class BlockField:
 
 
 def train(pages: list[tuple[list[list[str]], list[int]]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-3) -> BlockField:
-    """Fit the field to labelled pages by gradient ascent on their conditional likelihood."""
-    names = sorted({n for page, _ in pages for block in page for n in block})
+    """Fit the field to labelled pages by gradient ascent on their conditional likelihood.
+
+    ``decay`` draws the weights towards the general ones; without pages, these are the result.
+    """
+    names = sorted({n for page, _ in pages for block in page for n in block} | set(GENERAL_WEIGHTS))
     number = {n: i for i, n in enumerate(names)}
-    longest = max((len(page) for page, _ in pages), default=0)
     coded = [(np.array([[number[n] for n in b] + [len(names)] * (12 - len(b)) for b in page]), np.array(labels)) for page, labels in pages if page]
-    weights, steps = np.zeros((len(names) + 1, 2)), np.zeros((2, 2))
+    general = np.array([[0.0, GENERAL_WEIGHTS.get(n, 0.0)] for n in names] + [[0.0, 0.0]])
+    general_steps = GENERAL_STEP * np.eye(2)
+    weights, steps = general.copy(), general_steps.copy()
     squares, step_squares = np.full_like(weights, 1e-6), np.full_like(steps, 1e-6)
-    for _ in range(rounds if longest else 0):
-        slope, step_slope = -decay * weights, -decay * steps
+    for _ in range(rounds if coded else 0):
+        slope, step_slope = decay * (general - weights), decay * (general_steps - steps)
         for ids, labels in coded:
             scores = weights[ids].sum(axis=1)
             n = len(scores)
@@ -226,7 +243,7 @@ def train(pages: list[tuple[list[list[str]], list[int]]], rounds: int = 60, rate
 
 def _training_pages(pages: list[str]) -> Iterator[tuple[list[list[str]], list[int]]]:
     for k, page in enumerate(pages):
-        blocks = leaf_blocks(page)[:400]
+        blocks = leaf_blocks(page)[:TRAINING_BLOCKS]
         labels = [own_label(b) for b in blocks]
         if any(labels):
             # Every third page has one of its paragraphs as a comment or an advert.
@@ -238,7 +255,7 @@ def _training_pages(pages: list[str]) -> Iterator[tuple[list[list[str]], list[in
 
 def fit_field(pages: DataFrame, content: str = "html", most: int = TRAINING_PAGES) -> BlockField:
     """Train on at most ``most`` pages of moderate length that have an article or main element."""
-    marked = pages.where(F.col(content).rlike("(?i)<(article|main)[ >]") & (F.length(content) < 50_000)).select(F.col(content).alias("page"))
+    marked = pages.where(F.col(content).rlike("(?i)<(article|main)[ >]") & (F.length(content) < TRAINING_LENGTH)).select(F.col(content).alias("page"))
     # Hashes first: only the chosen pages themselves travel.
     chosen = [r.hash for r in marked.select(F.xxhash64("page").alias("hash")).distinct().orderBy("hash").limit(most).collect()]
     rows = marked.withColumn("hash", F.xxhash64("page")).where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect()
@@ -249,7 +266,7 @@ def extract_text(pages: DataFrame, content: str = "html", text: str = "text") ->
     """Add each whole page's main text: its blocks joined by two line breaks.
 
     A null or empty page, or one without main text, gives an empty text.  If no
-    page marks its article, nothing can be learned and every text is empty.
+    page marks its article, the general weights decide.
     A column already named like ``text`` is replaced.
     """
     field = fit_field(pages, content)
@@ -261,7 +278,7 @@ def extract_text(pages: DataFrame, content: str = "html", text: str = "text") ->
         out = []
         for page in column:
             blocks = leaf_blocks(page) if page else []
-            labels = trained.labels([features(b) for b in blocks]) if trained.weights else [0] * len(blocks)
+            labels = trained.labels([features(b) for b in blocks])
             out.append("\n\n".join(b.text for b, main in zip(blocks, labels, strict=True) if main))
         return pd.Series(out, dtype=object)
 

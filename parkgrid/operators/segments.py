@@ -21,7 +21,8 @@ def segment_directory(raw: DataFrame) -> DataFrame:
 
     Each attribute is the usable value that most of the segment's rows give;
     ties go to the smallest.  Blank texts, unknown street sides, and capacities
-    or positions that do not parse are not usable.
+    or positions that do not parse are not usable.  Rows are counted by equal
+    attributes first, so that busy segments send no more than quiet ones.
     """
     texts = ["blockface_name", "paid_parking_area", "paid_parking_sub_area", "parking_category"]
     side = F.upper(F.trim("side_of_street"))
@@ -33,7 +34,18 @@ def segment_directory(raw: DataFrame) -> DataFrame:
         "space_count": parse_unsigned_int(F.col("parking_space_count")),
         "position": F.when(latitude.isNotNull(), F.struct(latitude.alias("latitude"), longitude.alias("longitude"))),
     }
-    return raw.groupBy("source_element_key").agg(*[F.mode(value, True).alias(name) for name, value in values.items()])
+    key = "source_element_key"
+    rows = raw.select(key, *[value.alias(name) for name, value in values.items()])
+    combined = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("rows"))
+    # One row for each attribute, in which all others are null.
+    single = [F.struct(*[F.when(F.lit(name == kept), F.col(name)).alias(name) for name in values]) for kept in values]
+    counted = combined.select(key, "rows", F.explode(F.array(*single)).alias("one")).groupBy(key, "one").agg(F.sum("rows").alias("rows"))
+
+    def settled(name: str) -> Column:
+        value = F.col(f"one.{name}")
+        return F.min(F.when(value.isNotNull(), F.struct((-F.col("rows")).alias("rows"), value.alias("value"))))["value"].alias(name)
+
+    return counted.groupBy(key).agg(*[settled(name) for name in values])
 
 
 def revenue_by_area(raw: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -1,6 +1,10 @@
 """Work and memory that must not grow faster than the feed."""
 
+import datetime as dt
+import re
+
 from parkgrid.operators import spatial
+from parkgrid.operators.cleaning import FEED_COLUMNS, dedupe_readings
 from parkgrid.settings import CITY_GRID
 
 
@@ -22,3 +26,17 @@ def test_a_winding_district_takes_few_jobs(spark):
     spark.sparkContext.setJobGroup("", "")
     assert {(r.cell_id, r.cluster_id, r.cluster_size) for r in got} == {(c, min(cells), len(cells)) for c in cells}
     assert jobs < 120
+
+
+def test_readings_are_compared_without_their_descriptions(spark):
+    row = dict.fromkeys(FEED_COLUMNS) | {"occupancy_date_time": "03/04/2024 12:00:00 AM", "paid_occupancy": "1", "source_element_key": 7}
+    schema = ", ".join(f"{c} {'bigint' if c == 'source_element_key' else 'string'}" for c in FEED_COLUMNS) + ", arrival_time timestamp"
+    # Equal texts in different columns are different readings.
+    kinds = [row, row, row | {"blockface_name": "x"}, row | {"side_of_street": "x"}]
+    at = [dt.datetime(2024, 3, 4, 9, n) for n in (2, 1, 3, 4)]
+    raw = spark.createDataFrame([(*[k[c] for c in FEED_COLUMNS], t) for k, t in zip(kinds, at, strict=True)], schema)
+    got = dedupe_readings(raw)
+    seen = {(r.blockface_name, r.side_of_street): (r.copies_seen, r.arrival_time.minute) for r in got.collect()}
+    assert seen == {(None, None): (2, 1), ("x", None): (1, 3), (None, "x"): (1, 4)}
+    keys = re.findall(r"Aggregate \[([^\]]*)\], \[[^\n]*min\(arrival_time", got._jdf.queryExecution().optimizedPlan().toString())
+    assert keys and not any("location" in k for k in keys)

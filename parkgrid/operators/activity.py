@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parkgrid.functions.timeparts import local_day
 from parkgrid.operators.spatial import assign_grid_cells, with_cell_centre
-from parkgrid.operators.windows import sliding_window
+from parkgrid.operators.windows import window_ends, window_stretch
 from parkgrid.settings import CITY_GRID, WINDOW_SIZE, WINDOW_SLIDE, Grid
 
 CELL_WINDOW_COLUMNS = ["cell_id", "window_end_ms", "latitude", "longitude"]
@@ -23,19 +23,16 @@ def _per_cell_window(
     slide: str = WINDOW_SLIDE,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    # Expand into the three sliding windows, aggregate partially map-side (so
-    # a hot cell is combined before the shuffle), then place the centre on the
-    # much smaller aggregate.
+    # Every window holds a short stretch of time whole or not at all, so readings are
+    # added up per stretch first.  Only these sums, of which even a hot cell has few, are
+    # brought together by cell and expand into the windows there.
+    stretch, length, step = window_stretch("event_time", size, slide)
+    sums = assign_grid_cells(readings, grid, clip).groupBy(*by, "cell_id", stretch.alias("start_ms")).agg(measure.alias(name))
     grouped = (
-        assign_grid_cells(readings, grid, clip)
-        .groupBy(*by, "cell_id", sliding_window(size, slide).alias("window"))
-        .agg(measure.alias(name))
-        .select(
-            *by,
-            "cell_id",
-            F.unix_millis(F.col("window.end")).alias("window_end_ms"),
-            name,
-        )
+        sums.repartition(*by, "cell_id")
+        .select(*by, "cell_id", F.explode(window_ends("start_ms", length, step)).alias("window_end_ms"), name)
+        .groupBy(*by, "cell_id", "window_end_ms")
+        .agg(F.sum(name).alias(name))
     )
     return with_cell_centre(grouped, grid).select(*by, *CELL_WINDOW_COLUMNS, name)
 

@@ -3,7 +3,10 @@
 import datetime as dt
 import re
 
-from parkgrid.operators import spatial
+import pytest
+from pyspark.sql import functions as F
+
+from parkgrid.operators import activity, spatial
 from parkgrid.operators.cleaning import FEED_COLUMNS, dedupe_readings
 from parkgrid.settings import CITY_GRID
 
@@ -40,3 +43,13 @@ def test_readings_are_compared_without_their_descriptions(spark):
     assert seen == {(None, None): (2, 1), ("x", None): (1, 3), (None, "x"): (1, 4)}
     keys = re.findall(r"Aggregate \[([^\]]*)\], \[[^\n]*min\(arrival_time", got._jdf.queryExecution().optimizedPlan().toString())
     assert keys and not any("location" in k for k in keys)
+
+
+@pytest.mark.parametrize("size, slide", [("15 minutes", "5 minutes"), ("10 minutes", "4 minutes")])
+def test_readings_are_added_up_before_they_expand_into_windows(spark, size, slide):
+    times = spark.range(40).select(F.timestamp_seconds(F.col("id") * 97 - 1000).alias("event_time"), F.lit(47.6).alias("latitude"), F.lit(-122.3).alias("longitude"))
+    got = activity.cell_activity(times, size=size, slide=slide)
+    want = times.groupBy(F.unix_millis(F.window("event_time", size, slide)["end"]).alias("end")).count()
+    assert {(r.window_end_ms, r.reading_count) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2 and plan.index("Generate") < plan.rindex("Aggregate")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parkgrid.functions.timeparts import local_day, local_midnight, to_wall_clock
 from parkgrid.operators.cleaning import READING_COLUMNS, clean_readings
 from parkgrid.plans.sums import JobSettings, millis
+from parkgrid.streaming.state import start_with_state
 
 LATE_COLUMNS = [
     "stream",
@@ -121,4 +122,5 @@ def start_late_reading_report(
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # The state is one row a day.
+    return start_with_state(writer, spark, parts=1)

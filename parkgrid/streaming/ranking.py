@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parkgrid.operators.ranking import _rank_top
 from parkgrid.operators.spatial import with_cell_centre
+from parkgrid.streaming.state import start_with_state
 from parkgrid.streaming.windowed import cell_totals_stream
 
 
@@ -34,7 +35,7 @@ def start_popular_cells(
         .foreachBatch(write_ranking)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state(writer, raw.sparkSession)
 
 
 def current_ranking(spark: SparkSession, sink: str) -> DataFrame:

meter_fault_report: move the readings once instead of for every step

Symptom: the report shuffled several times what it reads, since every step compared, counted or joined all readings anew.
Evidence: on the small measured feed it wrote 41 MB of shuffle and read 53 MB, with 3,463,754 rows read from files; the plan moved all readings for the removal of copies, for the join with the rarity of values and for the runs.
Fix: readings are moved once, by segment and hour of day. Copies, usual counts, rarity and runs within an hour all follow there from one sort, without joins; only runs that touch the next hour, or are faults already, are moved again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1159 -> 976 s, shuffle 4.43 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.65 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 1778 -> 772 MB; at 6 GB of input CPU 6273 -> 3998 s, shuffle 29.15 -> 6.89 GB, spill 7.60 -> 0.20 GB, read 7.00 -> 3.99 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 1711 -> 1074 MB; with hot keys, at 1 GB of input CPU 966 -> 951 s, shuffle 3.91 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.64 GB, longest task 24 -> 45 s, peak JVM execution memory of a task 1678 -> 738 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parkgrid.functions.timeparts import local_day, local_hour_of_day, to_wall_clock
@@ -23,25 +23,49 @@ def _clock_hour(instant: Column, zone: str) -> Column:
     return F.unix_seconds(instant) - F.pmod(F.unix_seconds(to_wall_clock(instant, zone)), F.lit(_HOUR))
 
 
+def _in_hour() -> WindowSpec:
+    return Window.partitionBy("source_element_key", "at", "hour")
+
+
+def _in_order() -> WindowSpec:
+    return _in_hour().orderBy("event_time", "paid_occupancy")
+
+
+def _once_by_hour(readings: DataFrame, zone: str) -> DataFrame:
+    """Each reading once, with its hour of day ``at`` and its clock ``hour``.
+
+    All readings of a segment at one hour of day end up in one task.
+    """
+    at = local_hour_of_day(F.col("event_time"), zone)
+    known = readings.where(F.col("source_element_key").isNotNull()).select("source_element_key", "event_time", "paid_occupancy", at.alias("at"))
+    timed = known.repartition("source_element_key", "at").withColumn("hour", _clock_hour(F.col("event_time"), zone))
+    # Copies of a reading are neighbours in this order.
+    same_time = F.lag("event_time").over(_in_order()) == F.col("event_time")
+    copy = same_time & F.lag("paid_occupancy").over(_in_order()).eqNullSafe(F.col("paid_occupancy"))
+    return timed.withColumn("copy", copy).where("copy is not true").drop("copy")
+
+
 def silent_meters(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every run of hours without a reading of a segment, while the feed ran.
 
     The surprise adds up the segment's usual readings at these hours of day.
     """
-    hourly = readings.groupBy("source_element_key", _clock_hour(F.col("event_time"), zone).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     day = F.unix_date(local_day(F.col("event_time"), zone))
     first, last, days = readings.agg(F.min(_clock_hour(F.col("event_time"), zone)), F.max(_clock_hour(F.col("event_time"), zone)), F.count_distinct(day)).first()
-    hour_of_day = lambda seconds: local_hour_of_day(F.timestamp_seconds(seconds), zone)
-    usual = hourly.groupBy("source_element_key", hour_of_day(F.col("hour")).alias("at")).agg(F.sum("n").alias("n"))
+    usual = _once_by_hour(readings, zone).groupBy("source_element_key", "at").agg(F.count(F.lit(1)).alias("n"))
     usual = usual.groupBy("source_element_key").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("usual"))
 
     # The hours before a segment's first reading and after its last are gaps too.
-    ends = F.array(F.lit(first).cast("bigint") - _HOUR, F.lit(last).cast("bigint") + _HOUR)
-    edges = usual.select("source_element_key", F.explode(ends).alias("hour"))
-    hours = hourly.select("source_element_key", "hour").unionByName(edges)
-    following = F.lead("hour").over(Window.partitionBy("source_element_key").orderBy("hour"))
-    gaps = hours.withColumn("next", following).where(F.col("next") > F.col("hour") + _HOUR)
-    gaps = gaps.join(usual, "source_element_key")
+    along = Window.partitionBy("source_element_key").orderBy("hour")
+    hours = readings.select("source_element_key", _clock_hour(F.col("event_time"), zone).alias("hour")).distinct().select(
+        "source_element_key", "hour", F.lag("hour").over(along).alias("previous"),
+        F.coalesce(F.lead("hour").over(along), F.lit(last).cast("bigint") + _HOUR).alias("next"),
+    )
+    after = F.struct("hour", "next")
+    before = F.struct((F.lit(first).cast("bigint") - _HOUR).alias("hour"), F.col("hour").alias("next"))
+    gaps = hours.select("source_element_key", F.inline(F.when(F.col("previous").isNull(), F.array(before, after)).otherwise(F.array(after))))
+    gaps = gaps.where(F.col("next") > F.col("hour") + _HOUR).join(usual, "source_element_key")
+    hour_of_day = lambda seconds: local_hour_of_day(F.timestamp_seconds(seconds), zone)
     missed = F.aggregate(
         F.sequence(F.col("hour") + _HOUR, F.col("next") - _HOUR, F.lit(_HOUR).cast("bigint")),
         F.lit(0).cast("bigint"),
@@ -53,43 +77,46 @@ def silent_meters(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def stuck_meters(readings: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Every run of a segment's readings with the same paid occupancy.
+def _is_fault(surprise: Column, min_surprise: float) -> Column:
+    return F.round(surprise, 2) >= min_surprise
+
+
+def stuck_meters(readings: DataFrame, zone: str = "UTC", min_surprise: float = 0.0) -> DataFrame:
+    """Every run of a segment's readings with the same paid occupancy that may reach ``min_surprise``.
 
     The surprise adds up, for all but the first reading, how rare the value is
-    for the segment at that hour of day.  Runs are followed day by day in
-    separate tasks and then joined where one goes on past midnight, so a busy
-    segment needs no task that holds all its readings.
+    for the segment at that hour of day.  Runs are followed hour by hour in
+    separate tasks and then joined where one goes on into the next hour, so a
+    busy segment needs no task that holds all its readings.
     """
-    at = local_hour_of_day(F.col("event_time"), zone)
-    timed = readings.select("source_element_key", "event_time", "paid_occupancy", at.alias("at"))
-    values = timed.groupBy("source_element_key", "at", "paid_occupancy").agg(F.count(F.lit(1)).alias("n"))
-    all_values = values.groupBy("source_element_key", "at").agg(F.sum("n").alias("all"))
-    rarity = values.join(all_values, ["source_element_key", "at"]).withColumn("rarity", -F.log10(F.col("n") / F.col("all"))).drop("n", "all")
-    rated = timed.join(rarity, ["source_element_key", "at", "paid_occupancy"]).withColumn("day", F.floor(F.unix_seconds("event_time") / 86_400))
-
-    within = Window.partitionBy("source_element_key", "day").orderBy("event_time", "paid_occupancy")
-    changes = F.coalesce((F.lag("paid_occupancy").over(within) != F.col("paid_occupancy")).cast("int"), F.lit(1))
-    runs = rated.withColumn("changes", changes).withColumn("run", F.sum("changes").over(within))
-    runs = runs.groupBy("source_element_key", "day", "run", "paid_occupancy").agg(
-        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.sum("rarity").alias("rarity"),
-        F.min_by("rarity", "event_time").alias("first_rarity"),
+    previous = lambda name: F.lag(name).over(_in_order())
+    following = lambda name: F.lead(name).over(_in_order())
+    once = _once_by_hour(readings, zone).withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("source_element_key", "at")))
+    once = once.where("paid_occupancy is not null")
+
+    # A run lasts until the next one starts, so its first reading can stand for it.
+    placed = once.withColumns({
+        "place": F.row_number().over(_in_order()), "in_hour": F.count(F.lit(1)).over(_in_hour()), "hour_end": F.max("event_time").over(_in_hour()),
+        "before": previous("event_time"), "unchanged": previous("paid_occupancy") == F.col("paid_occupancy"),
+    })
+    runs = placed.where("unchanged is not true").select(
+        "source_element_key", "at", "paid_occupancy", "all", F.col("event_time").alias("start"), F.coalesce(following("before"), "hour_end").alias("end"),
+        (F.coalesce(following("place"), F.col("in_hour") + 1) - F.col("place")).alias("n"),
+        (F.col("place") == 1).alias("opens"), following("place").isNull().alias("closes"),
     )
-    last = F.max("run").over(Window.partitionBy("source_element_key", "day"))
-    runs = runs.withColumn("opens", F.col("run") == 1).withColumn("closes", F.col("run") == last)
+    same = F.sum("n").over(Window.partitionBy("source_element_key", "at", "paid_occupancy"))
+    runs = runs.withColumn("first_rarity", -F.log10(same / F.col("all"))).withColumn("rarity", F.col("n") * F.col("first_rarity")).drop("at", "all", "n")
+    surprise = F.col("rarity") - F.col("first_rarity")
 
-    # Only a day's last run and the next day's first can be one: at most two runs a day are looked at together.
-    along = Window.partitionBy("source_element_key").orderBy("day", "run")
+    # Only an hour's last run and the next one's first can be one.  All others are complete, and few of them are faults.
+    along = Window.partitionBy("source_element_key").orderBy("start", "paid_occupancy")
     goes_on = F.col("opens") & F.lag("closes").over(along) & (F.lag("paid_occupancy").over(along) == F.col("paid_occupancy"))
-    edges = runs.where("opens or closes").withColumn("fresh", F.when(goes_on, 0).otherwise(1))
-    joined = edges.withColumn("chain", F.sum("fresh").over(along)).groupBy("source_element_key", "chain").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rarity").alias("rarity"), F.min_by("first_rarity", F.struct("day", "run")).alias("first_rarity")
+    kept = runs.where(F.col("opens") | F.col("closes") | _is_fault(surprise, min_surprise)).withColumn("fresh", F.when(goes_on, 0).otherwise(1))
+    joined = kept.withColumn("chain", F.sum("fresh").over(along)).groupBy("source_element_key", "chain").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rarity").alias("rarity"), F.min_by("first_rarity", "start").alias("first_rarity")
     )
-    columns = ["source_element_key", "start", "end", "rarity", "first_rarity"]
-    every = joined.select(columns).unionByName(runs.where("not (opens or closes)").select(columns))
-    return every.select(
-        "source_element_key", F.lit("stuck").alias("kind"), F.col("start").alias("fault_start"), F.col("end").alias("fault_end"),
-        (F.col("rarity") - F.col("first_rarity")).alias("surprise"),
+    return joined.select(
+        "source_element_key", F.lit("stuck").alias("kind"), F.col("start").alias("fault_start"), F.col("end").alias("fault_end"), surprise.alias("surprise")
     )
 
 
@@ -98,6 +125,5 @@ def meter_fault_report(readings: DataFrame, zone: str = "UTC", min_surprise: flo
 
     Readings sent again count once.
     """
-    once = readings.select("source_element_key", "event_time", "paid_occupancy").distinct()
-    faults = silent_meters(once, zone).unionByName(stuck_meters(once, zone))
-    return faults.where(F.round("surprise", 2) >= min_surprise).select(*FAULT_COLUMNS)
+    faults = silent_meters(readings, zone).unionByName(stuck_meters(readings, zone, min_surprise))
+    return faults.where(_is_fault(F.col("surprise"), min_surprise)).select(*FAULT_COLUMNS)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from parkgrid.operators import activity, spatial
+from parkgrid.operators import activity, faults, spatial
 from parkgrid.operators.cleaning import FEED_COLUMNS, dedupe_readings
 from parkgrid.settings import CITY_GRID
 
@@ -53,3 +53,10 @@ def test_readings_are_added_up_before_they_expand_into_windows(spark, size, slid
     assert {(r.window_end_ms, r.reading_count) for r in got.collect()} == {tuple(r) for r in want.collect()}
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 2 and plan.index("Generate") < plan.rindex("Aggregate")
+
+
+def test_readings_are_moved_once_to_follow_their_runs(spark):
+    readings = spark.range(9).select(F.col("id").alias("source_element_key"), F.timestamp_seconds(F.col("id") * 600).alias("event_time"), F.col("id").cast("int").alias("paid_occupancy"))
+    plan = faults.stuck_meters(readings)._jdf.queryExecution().executedPlan().toString()
+    # Once by hour of day, then what is left of them by segment.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan

@@ -123,6 +123,18 @@ def test_broken_meters_are_found_and_quiet_nights_are_not(spark):
     assert got == {(1, "silent", 9, 11), (2, "stuck", 9, 11)}
 
 
+def test_copies_and_readings_without_a_value_do_not_break_a_run(spark):
+    # Invented: a meter shows 1 and 0 in turn from 8 to 9 for nine days, then stays at 1 from 8:00 to 9:50; readings come twice and some lack a value or a meter.
+    rows = [(1, d * 1440 + 480 + m, (m // 10 + 1) % 2, 5, None, "x") for d in range(9) for m in range(0, 60, 10)]
+    rows += [(1, 9 * 1440 + 480 + m, 1, 5, None, "x") for m in range(0, 120, 10)]
+    gaps = [(1, 9 * 1440 + 485, None, 5, None, "x"), (1, 9 * 1440 + 540, None, 5, None, "x")]
+    nobody = [(None, m, 1, 5, None, "x") for m in range(480, 1440, 10)]
+    stuck = faults.meter_fault_report(made_up(spark, rows + rows + gaps + nobody), min_surprise=1).where("kind = 'stuck'").collect()
+    assert [(r.source_element_key, r.fault_start, r.fault_end) for r in stuck] == [(1, dt.datetime(2024, 3, 13, 8), dt.datetime(2024, 3, 13, 9, 50))]
+    # At 8 o'clock 33 of 61 readings are 1, at 9 o'clock 6 of 7.
+    assert stuck[0].surprise == pytest.approx(5 * math.log10(61 / 33) + 6 * math.log10(7 / 6))
+
+
 def brute_peaks(rows, area_of):
     spans, segments = defaultdict(list), defaultdict(set)
     for key, own in by_segment([r for r in rows if r.space_count and r.space_count > 0]).items():
